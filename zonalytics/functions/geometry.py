@@ -165,20 +165,21 @@ def region_moments_sql(closed: str) -> tuple[str, str, str, str, str]:
     return area, mom_x, mom_y, x0, y0
 
 
-def mercator_forward_sql(lon: str, lat: str, lon0: float, lat0: float, radius: float) -> tuple[str, str]:
-    """Spherical Mercator (conformal) from degrees to metres about origin (lon0, lat0)."""
-    easting = f"({radius!r} * radians({lon} - {lon0!r}))"
-    northing = (
-        f"({radius!r} * (ln(tan(pi() / 4 + radians({lat}) / 2)) "
-        f"- ln(tan(pi() / 4 + radians({lat0!r}) / 2))))"
-    )
+def tmerc_forward_sql(lon: str, lat: str, lon0: float, lat0: float, radius: float) -> tuple[str, str]:
+    """Spherical transverse Mercator (conformal) from degrees to metres about (lon0, lat0).
+
+    Its scale error grows with the square of the distance from the central meridian,
+    so areas and centroids of city-sized shapes are preserved to about 1e-5.
+    """
+    b = f"(cos(radians({lat})) * sin(radians({lon} - {lon0!r})))"
+    easting = f"({radius!r} * atanh({b}))"
+    northing = f"({radius!r} * (atan2(tan(radians({lat})), cos(radians({lon} - {lon0!r}))) - radians({lat0!r})))"
     return easting, northing
 
 
-def mercator_inverse_sql(e: str, n: str, lon0: float, lat0: float, radius: float) -> tuple[str, str]:
-    """Inverse of :func:`mercator_forward_sql`: metres back to degrees."""
-    lon = f"({lon0!r} + degrees({e} / {radius!r}))"
-    lat = (
-        f"degrees(2 * atan(exp({n} / {radius!r} + ln(tan(pi() / 4 + radians({lat0!r}) / 2)))) - pi() / 2)"
-    )
+def tmerc_inverse_sql(e: str, n: str, lon0: float, lat0: float, radius: float) -> tuple[str, str]:
+    """Inverse of :func:`tmerc_forward_sql`: metres back to degrees."""
+    d = f"({n} / {radius!r} + radians({lat0!r}))"
+    lat = f"degrees(asin(sin({d}) / cosh({e} / {radius!r})))"
+    lon = f"({lon0!r} + degrees(atan2(sinh({e} / {radius!r}), cos({d}))))"
     return lon, lat
