@@ -183,3 +183,73 @@ def tmerc_inverse_sql(e: str, n: str, lon0: float, lat0: float, radius: float) -
     lat = f"degrees(asin(sin({d}) / cosh({e} / {radius!r})))"
     lon = f"({lon0!r} + degrees(atan2(sinh({e} / {radius!r}), cos({d}))))"
     return lon, lat
+
+
+def _orient_col(ax, ay, bx, by, cx, cy) -> Column:
+    return F.signum((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
+
+
+def _point_segment_d2_col(px, py, x1, y1, x2, y2) -> Column:
+    dx = x2 - x1
+    dy = y2 - y1
+    l2 = dx * dx + dy * dy
+    t = F.when(l2 == 0, F.lit(0.0)).otherwise(
+        F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((px - x1) * dx + (py - y1) * dy) / l2))
+    )
+    return F.pow(x1 + t * dx - px, 2) + F.pow(y1 + t * dy - py, 2)
+
+
+def with_segment_distance(df, a: str, b: str, out: str = "d2"):
+    """Adds ``out``, the squared distance between segment structs ``a`` and ``b``.
+
+    Computed in small projection steps (scalars, orientations, end distances) so each
+    step compiles to compact generated code. Crossing segments get 0.
+    """
+    names = ["x1", "y1", "x2", "y2"]
+    s = df.withColumns({f"_a{n}": F.col(f"{a}.{n}") for n in names} | {f"_b{n}": F.col(f"{b}.{n}") for n in names})
+    ax1, ay1, ax2, ay2 = (F.col(f"_a{n}") for n in names)
+    bx1, by1, bx2, by2 = (F.col(f"_b{n}") for n in names)
+    s = s.withColumns(
+        {
+            "_o1": _orient_col(ax1, ay1, ax2, ay2, bx1, by1),
+            "_o2": _orient_col(ax1, ay1, ax2, ay2, bx2, by2),
+            "_o3": _orient_col(bx1, by1, bx2, by2, ax1, ay1),
+            "_o4": _orient_col(bx1, by1, bx2, by2, ax2, ay2),
+            "_e1": _point_segment_d2_col(bx1, by1, ax1, ay1, ax2, ay2),
+            "_e2": _point_segment_d2_col(bx2, by2, ax1, ay1, ax2, ay2),
+            "_e3": _point_segment_d2_col(ax1, ay1, bx1, by1, bx2, by2),
+            "_e4": _point_segment_d2_col(ax2, ay2, bx1, by1, bx2, by2),
+        }
+    )
+    crossing = (F.col("_o1") * F.col("_o2") < 0) & (F.col("_o3") * F.col("_o4") < 0)
+    s = s.withColumn(out, F.when(crossing, F.lit(0.0)).otherwise(F.least("_e1", "_e2", "_e3", "_e4")))
+    return s.drop(*[f"_a{n}" for n in names], *[f"_b{n}" for n in names], "_o1", "_o2", "_o3", "_o4", "_e1", "_e2", "_e3", "_e4")
+
+
+def _on_box(px, py, x1, y1, x2, y2) -> Column:
+    return px.between(F.least(x1, x2), F.greatest(x1, x2)) & py.between(F.least(y1, y2), F.greatest(y1, y2))
+
+
+def with_segments_intersect(df, a: str, b: str, out: str = "meet"):
+    """Adds boolean ``out``: closed segments ``a`` and ``b`` share at least one point."""
+    names = ["x1", "y1", "x2", "y2"]
+    s = df.withColumns({f"_a{n}": F.col(f"{a}.{n}") for n in names} | {f"_b{n}": F.col(f"{b}.{n}") for n in names})
+    ax1, ay1, ax2, ay2 = (F.col(f"_a{n}") for n in names)
+    bx1, by1, bx2, by2 = (F.col(f"_b{n}") for n in names)
+    s = s.withColumns(
+        {
+            "_o1": _orient_col(ax1, ay1, ax2, ay2, bx1, by1),
+            "_o2": _orient_col(ax1, ay1, ax2, ay2, bx2, by2),
+            "_o3": _orient_col(bx1, by1, bx2, by2, ax1, ay1),
+            "_o4": _orient_col(bx1, by1, bx2, by2, ax2, ay2),
+        }
+    )
+    o1, o2, o3, o4 = (F.col(f"_o{i}") for i in range(1, 5))
+    meet = (
+        ((o1 * o2 < 0) & (o3 * o4 < 0))
+        | ((o1 == 0) & _on_box(bx1, by1, ax1, ay1, ax2, ay2))
+        | ((o2 == 0) & _on_box(bx2, by2, ax1, ay1, ax2, ay2))
+        | ((o3 == 0) & _on_box(ax1, ay1, bx1, by1, bx2, by2))
+        | ((o4 == 0) & _on_box(ax2, ay2, bx1, by1, bx2, by2))
+    )
+    return s.withColumn(out, meet).drop(*[f"_a{n}" for n in names], *[f"_b{n}" for n in names], "_o1", "_o2", "_o3", "_o4")

@@ -91,6 +91,14 @@ def region_index(
     return index
 
 
+def broadcast_if_small(df: DataFrame, row_bytes: int, limit: int = BROADCAST_LIMIT_BYTES) -> tuple[DataFrame, bool]:
+    """Persists ``df`` and broadcasts it when its row count times ``row_bytes`` is under ``limit``."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if df.count() * row_bytes <= limit:
+        return F.broadcast(df), True
+    return df, False
+
+
 def _maybe_broadcast(index: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> tuple[DataFrame, bool]:
     """Persists the index and broadcasts it when its measured size is under ``limit``."""
     index = index.persist(StorageLevel.MEMORY_AND_DISK)
