@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from zonalytics.schema import THEFT_SCHEMA
 
@@ -61,7 +61,14 @@ def read_landed_zone_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = True) -> str:
-    """Write delimited text into a new folder (one file per partition)."""
+    """Write delimited text into a new folder (one file per partition).
+
+    Array, map and struct columns, which text files cannot hold, are written as JSON text.
+    """
+    complex_types = (ArrayType, MapType, StructType)
+    df = df.select(
+        *[F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, complex_types) else F.col(f.name) for f in df.schema.fields]
+    )
     (
         df.write.mode("errorifexists")
         .option("sep", sep)
