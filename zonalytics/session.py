@@ -45,3 +45,11 @@ def output_root(spark: SparkSession) -> str:
 def fresh_output(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of job ``name``; earlier runs are never touched."""
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

@@ -75,6 +75,9 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = Tru
         .option("header", header)
         .option("escape", '"')
         .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", '""')
         .csv(path)
     )
     return path
