@@ -75,7 +75,12 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, columns: list[s
     rows = rows.select(*columns, "line_key", "received_date")
     if path_exists(spark, path):
         days = [r[0] for r in rows.select("received_date").distinct().collect()]
-        existing = spark.read.parquet(path).where(F.col("received_date").isin(days)).select("line_key", "received_date")
+        existing = (
+            spark.read.schema(rows.schema)
+            .parquet(path)
+            .where(F.col("received_date").isin(days))
+            .select("line_key", "received_date")
+        )
         rows = rows.join(existing, ["line_key", "received_date"], "left_anti")
     rows.write.mode("append").partitionBy("received_date").parquet(path)
 
