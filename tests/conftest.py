@@ -98,7 +98,7 @@ def duck():
 
 @pytest.fixture(scope="session")
 def check(spark, duck):
-    """Compares a job's rows with its reference SQL on the same folder."""
+    """Compares a job's rows with its brute-force SQL on the same folder."""
 
     def run(job, sql, root, rel=1e-9, abs_tol=1e-9):
         actual = [tuple(r) for r in job(spark, root).collect()]

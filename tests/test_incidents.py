@@ -1,4 +1,4 @@
-"""Incident jobs against their reference SQL, plus hand-built edge cases."""
+"""Incident jobs against their brute-force SQL, plus hand-built edge cases."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ SQL_JOBS = [
 
 
 @pytest.mark.parametrize("job,sql", SQL_JOBS, ids=[j.__name__ for j, _ in SQL_JOBS])
-def test_job_matches_reference_sql(check, small_root, job, sql):
+def test_job_matches_brute_force_sql(check, small_root, job, sql):
     check(job, sql, small_root)
 
 

@@ -1,4 +1,4 @@
-"""Zone layer, graph, panel, places, feature and lake jobs against reference SQL and invariants."""
+"""Zone layer, graph, panel, places, feature and lake jobs against brute-force SQL and invariants."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ SQL_JOBS = [
 
 
 @pytest.mark.parametrize("job,sql", SQL_JOBS, ids=[j.__name__ for j, _ in SQL_JOBS])
-def test_job_matches_reference_sql(check, small_root, job, sql):
+def test_job_matches_brute_force_sql(check, small_root, job, sql):
     check(job, sql, small_root)
 
 
@@ -47,7 +47,7 @@ def test_odd_tables(check, data_dir, job, sql):
     check(job, sql, str(data_dir / "odd"))
 
 
-def test_correlation_matches_reference(check, small_root):
+def test_correlation_matches_brute_force_sql(check, small_root):
     check(correlation.correlation_matrix, correlation.CORRELATION_MATRIX_SQL, small_root, rel=1e-7)
     check(correlation.prune_correlated, correlation.PRUNE_CORRELATED_SQL, small_root, rel=1e-7)
 

@@ -14,7 +14,7 @@ from zonalytics.plans import models, registry
 from zonalytics.streaming.scoring import captured, parse_body, score_and_capture
 
 
-def test_split_sizes_match_reference(check, small_root, data_dir):
+def test_split_sizes_match_brute_force_sql(check, small_root, data_dir):
     for root in (small_root, str(data_dir / "odd")):
         check(models.train_test_split, models.TRAIN_TEST_SPLIT_SQL, root)
         check(models.three_way_split, models.THREE_WAY_SPLIT_SQL, root)

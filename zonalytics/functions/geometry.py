@@ -253,3 +253,18 @@ def with_segments_intersect(df, a: str, b: str, out: str = "meet"):
         | ((o4 == 0) & _on_box(ax2, ay2, bx1, by1, bx2, by2))
     )
     return s.withColumn(out, meet).drop(*[f"_a{n}" for n in names], *[f"_b{n}" for n in names], "_o1", "_o2", "_o3", "_o4")
+
+
+def disc_sql(x: str, y: str, radius: float, segments: int = 64) -> str:
+    """A closed ring approximating the disc of ``radius`` around (x, y), as one-ring polygon."""
+    n = int(segments)
+    angle = f"(2 * pi() * (i % {n}) / {n})"
+    return (
+        f"array(transform(sequence(0, {n}), i -> named_struct("
+        f"'x', {x} + {float(radius)!r} * cos({angle}), 'y', {y} + {float(radius)!r} * sin({angle}))))"
+    )
+
+
+def buffer_points(df, x: str, y: str, radius: float, segments: int = 64, out: str = "geometry"):
+    """Adds polygon column ``out``: the disc of ``radius`` around each point."""
+    return df.withColumn(out, F.expr(disc_sql(f"`{x}`", f"`{y}`", radius, segments)))

@@ -119,37 +119,36 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
     """Estimated distinct non-null values per column, exact for small domains.
 
-    One HyperLogLog++ pass estimates every column; columns whose estimate could be at
-    most ``exact_below`` get an exact count in a second, cheap pass (their domains are
-    small, so partial aggregation collapses them on the map side).
+    The table is unpivoted to (column, value) and a HyperLogLog++ sketch is kept per
+    column (partial sketches are merged after the shuffle of one row per column and
+    task). Columns whose estimate could be at most ``exact_below`` get an exact count in
+    a second pass; their domains are small, so partial aggregation collapses them early.
     """
     cols = df.columns
-    est = df.agg(*[F.approx_count_distinct(value_or_null(df, c), rsd).alias(f"a{i}") for i, c in enumerate(cols)]).first()
     margin = 1.0 + 5.0 * rsd
-    small = [c for i, c in enumerate(cols) if est[f"a{i}"] <= exact_below * margin]
-    spark = df.sparkSession
-    estimates = spark.createDataFrame(
-        [(c, float(est[f"a{i}"])) for i, c in enumerate(cols)], "column_name string, n_distinct_approx double"
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value")) for c in cols])).alias("s")
+    ).select("s.*")
+    sketched = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).cast("double").alias("n_distinct_approx"))
+    found = {r["column_name"]: r["n_distinct_approx"] for r in sketched.collect()}
+    # One estimate per column: a table as wide as the input schema, not as long as the data.
+    estimates = df.sparkSession.createDataFrame(
+        [(c, float(found.get(c, 0.0))) for c in cols], "column_name string, n_distinct_approx double"
     )
+    small = [c for c in cols if found.get(c, 0.0) <= exact_below * margin]
     if not small:
         return estimates
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value")) for c in small])).alias("s")
-    ).select("s.*")
     exact = (
-        long.where(F.col("value").isNotNull())
+        long.where(F.col("column_name").isin(small) & F.col("value").isNotNull())
         .distinct()
         .groupBy("column_name")
         .agg(F.count(F.lit(1)).cast("double").alias("exact"))
     )
-    return (
-        estimates.join(F.broadcast(exact), "column_name", "left")
-        .select(
-            "column_name",
-            F.when(F.col("column_name").isin(small), F.coalesce(F.col("exact"), F.lit(0.0)))
-            .otherwise(F.col("n_distinct_approx"))
-            .alias("n_distinct_approx"),
-        )
+    return estimates.join(F.broadcast(exact), "column_name", "left").select(
+        "column_name",
+        F.when(F.col("column_name").isin(small), F.coalesce(F.col("exact"), F.lit(0.0)))
+        .otherwise(F.col("n_distinct_approx"))
+        .alias("n_distinct_approx"),
     )
 
 

@@ -9,18 +9,18 @@ edges reaching its right side (which is all a +x ray needs). Points get their on
 with ``floor`` and meet the index in an ordinary equi-join, so no point is duplicated
 and the exact test runs only where a boundary is near.
 
-The index is built from the polygon layer (a dimension), is persisted, and is
+The index is built from the polygon layer (a dimension), checkpointed, and is
 broadcast only after its measured size is under a bound; beyond it the join is a
 shuffle join on the cell key that adaptive execution can split when a cell is hot.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalytics.functions.columns import usable
+from zonalytics.session import materialize
 from zonalytics.functions.geometry import (
     crossings_sql,
     in_region_sql,
@@ -92,16 +92,16 @@ def region_index(
 
 
 def broadcast_if_small(df: DataFrame, row_bytes: int, limit: int = BROADCAST_LIMIT_BYTES) -> tuple[DataFrame, bool]:
-    """Persists ``df`` and broadcasts it when its row count times ``row_bytes`` is under ``limit``."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Checkpoints ``df`` and broadcasts it when its row count times ``row_bytes`` is under ``limit``."""
+    df = materialize(df)
     if df.count() * row_bytes <= limit:
         return F.broadcast(df), True
     return df, False
 
 
 def _maybe_broadcast(index: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> tuple[DataFrame, bool]:
-    """Persists the index and broadcasts it when its measured size is under ``limit``."""
-    index = index.persist(StorageLevel.MEMORY_AND_DISK)
+    """Checkpoints the index and broadcasts it when its measured size is under ``limit``."""
+    index = materialize(index)
     stats = index.agg(F.count("*").alias("n"), F.sum(F.coalesce(F.size("edges"), F.lit(0))).alias("e")).first()
     n_rows = stats["n"] or 0
     n_edges = max(stats["e"] or 0, 0)
@@ -167,7 +167,7 @@ def locate_points_in_groups(
 ) -> DataFrame:
     """Inner join of points with every group having at least one member region containing them."""
     c = float(cell)
-    idx = grouped.persist(StorageLevel.MEMORY_AND_DISK)
+    idx = materialize(grouped)
     stats = idx.agg(
         F.count("*").alias("n"),
         F.sum(F.aggregate("members", F.lit(0), lambda acc, m: acc + F.coalesce(F.size(m["edges"]), F.lit(0)))).alias("e"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalytics.functions.columns import usable, year_range, zone_key
+from zonalytics.functions.columns import year_range, zone_key
 from zonalytics.operators.spatial import DEFAULT_CELL, locate_points, region_index
 from zonalytics.sources.tables import read_table, read_thefts
 
@@ -48,6 +48,3 @@ def located_study_thefts(spark: SparkSession, root: str, cell: float = DEFAULT_C
     located = locate_points(thefts, zone_index(read_zones(spark, root), cell), "longitud", "latitud", cell)
     return located.where(F.col("zone_key").isNotNull())
 
-
-def usable_points(df: DataFrame, x: str, y: str) -> DataFrame:
-    return df.where(usable(x) & usable(y))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from zonalytics.plans.panel import (
     snapshot_mse_of,
     snapshot_split,
 )
-from zonalytics.session import checkpoint_dir, fresh_output
+from zonalytics.session import checkpoint_dir, fresh_output, materialize
 from zonalytics.sources.tables import write_json
 
 HIDDEN = 32
@@ -32,7 +31,7 @@ DIFFUSION_ORDER = 2
 def forecast_frame(spark: SparkSession, root: str, k: int = DIFFUSION_ORDER) -> tuple[DataFrame, int]:
     """(snapshot, node, split, f, y): hops 0..k-1 of the lag features side by side."""
     zones = read_zones(spark, root)
-    windows = lag_windows(spark, root)
+    windows = materialize(lag_windows(spark, root))
     signal = graph_signal_of(windows, node_numbers(zones))
     hops = diffusion_features_of(signal, node_edges(zones), hops=k)
     wide = hops.groupBy("snapshot", "node").agg(F.sort_array(F.collect_list(F.struct("hop", "f"))).alias("h"))
@@ -56,12 +55,12 @@ def graph_forecast(
 ) -> DataFrame:
     """Trains the graph forecaster on train snapshots and predicts the test snapshots.
 
-    The windowed signal is persisted once and reused by every epoch. Writes the model
+    The windowed signal is checkpointed once and reused by every epoch. Writes the model
     weights with the feature scaling, and the test MSE in its row-wise and all-pairs forms.
     """
     frame, n_in = forecast_frame(spark, root, k)
     n_parts = max(spark.sparkContext.defaultParallelism, 1)
-    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    frame = materialize(frame)
     # The epochs read only (f, y) of the training rows. A reliable checkpoint in the
     # shared checkpoint folder keeps exactly that and cuts the lineage, so each of the
     # many epoch jobs plans against a plain scan instead of the whole feature pipeline.
@@ -87,7 +86,6 @@ def graph_forecast(
     stored.write.parquet(f"{out}/predictions")
     result = spark.read.parquet(f"{out}/predictions")
     write_json(snapshot_mse_of(result.select("snapshot", F.col("y").cast("double").alias("y"), "y_hat")), f"{out}/test_mse")
-    frame.unpersist()
     return result
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonalytics.functions.columns import calendar_year, usable, with_week_period, year_range, zone_key
+from zonalytics.functions.columns import calendar_year, iso_week, usable, week_label, year_range, zone_key
 from zonalytics.operators import profiling
 from zonalytics.operators.spatial import (
     DEFAULT_CELL,
@@ -50,10 +50,11 @@ def weekly_zone_counts(spark: SparkSession, root: str, cell: float = DEFAULT_CEL
     spatial join (pushed into the scan); a border point counts in every zone it
     touches. The zone x week counts are written as Parquet and returned.
     """
+    located = located_study_thefts(spark, root, cell)
     counts = (
-        with_week_period(located_study_thefts(spark, root, cell))
-        .groupBy("zone_key", "anio", "semana", "period")
+        located.groupBy("zone_key", calendar_year("fecha_hecho").alias("anio"), iso_week("fecha_hecho").alias("semana"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .select("zone_key", "anio", "semana", week_label(F.col("anio"), F.col("semana")).alias("period"), "n")
     )
     path = write_parquet(counts, fresh_output(spark, "weekly_zone_counts"))
     return spark.read.parquet(path)

@@ -31,7 +31,7 @@ from zonalytics.operators.ml import (
 )
 from zonalytics.plans.lake import type_to_contract
 from zonalytics.schema import COUNT_FEATURES, LABEL, MODEL_FEATURES
-from zonalytics.session import fresh_output
+from zonalytics.session import fresh_output, materialize
 from zonalytics.sources.tables import read_table, write_delimited, write_json, write_parquet
 
 SPLIT_SEED = 12
@@ -211,7 +211,7 @@ def _forest(num_trees: int = 100, max_depth: int = 7, subset: str = "all", seed:
 
 
 def _split_frames(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    parts = with_vector(train_test_rows(model_rows(spark, root))).cache()
+    parts = materialize(with_vector(train_test_rows(model_rows(spark, root))))
     return parts.where(F.col("split") == "train"), parts.where(F.col("split") == "test")
 
 
@@ -285,7 +285,7 @@ def early_stopping_fit(train: DataFrame, validation: DataFrame, max_rounds: int
 
 def fit_early_stopping(spark: SparkSession, root: str) -> DataFrame:
     """Boosted trees with validation early stopping on the three-way split; test predictions."""
-    parts = with_vector(three_way_rows(model_rows(spark, root))).cache()
+    parts = materialize(with_vector(three_way_rows(model_rows(spark, root))))
     model, rounds = early_stopping_fit(parts.where(F.col("split") == "train"), parts.where(F.col("split") == "validation"))
     return _scored(model, parts.where(F.col("split") == "test")).withColumn("n_rounds", F.lit(rounds).cast("int"))
 
@@ -308,7 +308,7 @@ def grid_search(spark: SparkSession, root: str, grid: dict | None = None, folds:
         [(lambda k: (lambda n: F.floor(n * F.lit(k / folds))))(k) for k in range(1, folds)],
         [str(k) for k in range(folds)],
     )
-    folded = with_vector(folded.withColumn("fold", F.col("split").cast("int"))).cache()
+    folded = materialize(with_vector(folded.withColumn("fold", F.col("split").cast("int"))))
     forest = _forest()
     builder = ParamGridBuilder()
     builder = builder.addGrid(forest.maxDepth, grid["max_depth"]).addGrid(forest.numTrees, grid["num_trees"])
@@ -319,6 +319,7 @@ def grid_search(spark: SparkSession, root: str, grid: dict | None = None, folds:
         estimatorParamMaps=maps,
         evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="mse"),
         foldCol="fold",
+        numFolds=folds,
         parallelism=parallelism,
         seed=MODEL_SEED,
     )

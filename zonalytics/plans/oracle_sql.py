@@ -1,4 +1,4 @@
-"""Brute-force SQL fragments shared by the reference SQL of the jobs.
+"""Brute-force SQL fragments shared by the brute-force SQL of the jobs.
 
 They state results by exhaustive comparison (every point against every polygon whose
 box holds it), for DuckDB over small copies of the tables registered as views under

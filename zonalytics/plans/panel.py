@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from zonalytics.plans.common import read_zones
 from zonalytics.plans.graph import edge_index_of, node_numbers, zone_edges
 from zonalytics.plans.incidents import WEEKLY_PANEL_SQL, weekly_panel
+from zonalytics.session import materialize
 
 LAG_WIDTH = 4
 TRAIN_FRACTION = 0.8
@@ -137,6 +138,8 @@ def diffusion_features_of(signal: DataFrame, edges: DataFrame, hops: int = DIFFU
     Hop 0 is x; hop h+1 of a node is the mean of hop h over its out-neighbours (zeros
     for a node with none). Each hop is one join of the edge list and one grouped mean.
     """
+    # The signal feeds every hop and the node list: compute it once.
+    signal = materialize(signal.select("snapshot", "node", "x"))
     current = signal.select("snapshot", "node", F.transform("x", lambda v: v.cast("double")).alias("f"))
     out = [current.withColumn("hop", F.lit(0))]
     nodes = signal.select("snapshot", "node")

@@ -22,7 +22,7 @@ from zonalytics.plans.models import (
     three_way_rows,
 )
 from zonalytics.schema import MODEL_FEATURES
-from zonalytics.session import fresh_output
+from zonalytics.session import fresh_output, materialize
 from zonalytics.sources.tables import read_delimited, read_table, write_delimited, write_json, write_parquet
 
 PENDING = "PendingManualApproval"
@@ -145,7 +145,7 @@ def build_model(
 ) -> tuple[DataFrame, str]:
     """Runs the model build and returns (run row, saved model path); see train_and_register."""
     out = fresh_output(spark, "train_and_register")
-    parts = three_way_rows(model_rows(spark, root)).persist()
+    parts = materialize(three_way_rows(model_rows(spark, root)))
     write_training_sets(parts, f"{out}/splits")
     vec = with_vector(parts)
     model, rounds = early_stopping_fit(vec.where(F.col("split") == "train"), vec.where(F.col("split") == "validation"))
@@ -177,7 +177,6 @@ def build_model(
             "package_id long, group_name string, version int, status string, created_at timestamp_ntz, model_path string, report string",
         )
         write_parquet(row, registry_path or f"{out}/registry", mode="append")
-    parts.unpersist()
     run = spark.createDataFrame(
         [(group, version, r2, metrics["mse"], passed, status, rounds, model_path)],
         "group_name string, version int, r2 double, mse double, passed boolean, status string, n_rounds int, model_path string",

@@ -29,7 +29,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
                 "Set spark.checkpoint.dir to a shared folder before running zonalytics jobs"
             )
         configured = tempfile.mkdtemp(prefix="zonalytics-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -53,3 +52,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def materialize(df):
+    """Writes ``df`` as a reliable checkpoint in the shared checkpoint folder and returns it.
+
+    Cuts the lineage (later jobs plan against a plain scan), survives the loss of an
+    executor, and holds no executor memory, unlike a persisted cache.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
