@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "zonalytics.output.dir"
@@ -61,4 +62,8 @@ def materialize(df):
     executor, and holds no executor memory, unlike a persisted cache.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Held only while the checkpoint is written, so the plan runs once, not twice.
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = held.checkpoint(eager=True)
+    held.unpersist()
+    return stored
