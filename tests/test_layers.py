@@ -178,3 +178,14 @@ def test_contract_typing_edge_cases(spark):
     assert rows[0].nro_casos == 3 and str(rows[0].nro_venteros) == "1.01" and rows[0].ingest_time is None
     assert rows[1].nro_casos == 7 and rows[1].nro_venteros is None and str(rows[1].ingest_time) == "2023-04-01"
     assert rows[2].nro_casos is None and rows[2].ingest_time is None
+
+
+@pytest.mark.parametrize(
+    "job",
+    [graph.contiguity_edges, features.corridor_join, features.within_buffer, features.count_points_per_zone],
+    ids=["contiguity_edges", "corridor_join", "within_buffer", "count_points_per_zone"],
+)
+def test_spatial_plans_have_no_nested_loops(spark, small_root, job):
+    plan = job(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "ArrowEval" not in plan and "BatchEvalPython" not in plan
