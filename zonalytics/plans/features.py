@@ -19,7 +19,7 @@ from zonalytics.schema import (
     POINT_LAYERS,
 )
 from zonalytics.session import fresh_output
-from zonalytics.sources.tables import read_table, read_thefts, write_delimited
+from zonalytics.sources.tables import read_delimited, read_table, read_thefts, write_delimited
 
 CORRIDOR_METRES = 100.0
 BUFFER_DEGREES = 0.001
@@ -297,9 +297,10 @@ def zone_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The per-zone modelling table: incident target plus asset, place and line counts.
 
     Incidents, asset points and places are tagged and located in one spatial join,
-    then pivoted on the tag. Written as pipe-delimited text with header.
+    then pivoted on the tag. Written as pipe-delimited text with header and returned as
+    read back from that text with the table's own schema.
     """
     table = zone_features(spark, root)
     out = fresh_output(spark, "zone_feature_table")
     write_delimited(table, out, sep="|", header=True)
-    return table
+    return read_delimited(spark, out, schema=table.schema, sep="|", header=True)

@@ -211,7 +211,7 @@ def _forest(num_trees: int = 100, max_depth: int = 7, subset: str = "all", seed:
 
 
 def _split_frames(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    parts = materialize(with_vector(train_test_rows(model_rows(spark, root))))
+    parts = with_vector(train_test_rows(model_rows(spark, root)))
     return parts.where(F.col("split") == "train"), parts.where(F.col("split") == "test")
 
 
