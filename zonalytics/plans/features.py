@@ -18,7 +18,7 @@ from zonalytics.schema import (
     POINT_LAYER_FEATURES,
     POINT_LAYERS,
 )
-from zonalytics.session import fresh_output
+from zonalytics.session import fresh_output, materialize
 from zonalytics.sources.tables import read_delimited, read_table, read_thefts, write_delimited
 
 CORRIDOR_METRES = 100.0
@@ -42,6 +42,7 @@ def corridor_pairs(
     metres: float = CORRIDOR_METRES,
     cell: float = DEFAULT_CELL,
     partitions: int | None = None,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct (OBJECTID, line_id, layer) whose path comes within ``metres`` of the zone.
 
@@ -51,7 +52,8 @@ def corridor_pairs(
     only in the cell holding the lower-left corner of the overlap of their boxes, so it
     is tested once. The exact distance is CPU-heavy on few bytes, so segments are spread
     over ``partitions`` tasks and the zone edges (a dimension) are broadcast when small.
-    Paths lying wholly inside a zone are found by locating their first vertex.
+    Paths lying wholly inside a zone are found by locating their first vertex, using
+    ``index`` (a zone index built with the same cell) when the caller already has one.
     """
     spark = zones.sparkSession
     n_parts = partitions or max(spark.sparkContext.defaultParallelism * 2, 8)
@@ -97,7 +99,8 @@ def corridor_pairs(
     starts = lines.where(F.size("geometry") > 0).select(
         "line_id", "layer", F.col("geometry")[0]["x"].alias("sx"), F.col("geometry")[0]["y"].alias("sy")
     )
-    inside = locate_points(starts, zone_index(zones, cell), "sx", "sy", cell).select("OBJECTID", "line_id", "layer")
+    zones_index = index if index is not None else zone_index(zones, cell)
+    inside = locate_points(starts, zones_index, "sx", "sy", cell).select("OBJECTID", "line_id", "layer")
     return near.unionByName(inside).distinct()
 
 
@@ -258,7 +261,8 @@ WITHIN_BUFFER_SQL = _within_buffer_sql(BUFFER_DEGREES)
 def zone_features(spark: SparkSession, root: str) -> DataFrame:
     """The per-zone modelling table (see :func:`zone_feature_table`), not yet written."""
     zones = read_zones(spark, root)
-    index = zone_index(zones)
+    # One zone index serves both the tagged points and the line starts.
+    index = materialize(zone_index(zones))
     thefts = study_thefts(read_thefts(spark, root)).select(
         F.lit("nro_casos").alias("tag"), F.col("longitud").alias("x"), F.col("latitud").alias("y")
     )
@@ -273,7 +277,7 @@ def zone_features(spark: SparkSession, root: str) -> DataFrame:
     located = locate_points(tagged, index, "x", "y").where(F.col("zone_key").isNotNull())
     point_tags = ["nro_casos"] + POINT_LAYER_FEATURES + [f for _, f in PLACE_TYPE_FEATURES]
     counts = located.groupBy("zone_key").pivot("tag", point_tags).agg(F.count(F.lit(1)))
-    lines = count_lines_of(zones, corridor_pairs(zones, read_table(spark, root, "line_features")))
+    lines = count_lines_of(zones, corridor_pairs(zones, read_table(spark, root, "line_features"), index=index))
     line_counts = (
         lines.join(zones.select("OBJECTID", "zone_key"), "OBJECTID")
         .where(F.col("zone_key").isNotNull())
