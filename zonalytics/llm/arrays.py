@@ -19,6 +19,8 @@ from zonalytics.session import fresh_output
 SLICE_BYTES = 2 << 20
 IS_WORD = np.ones(256, bool)
 IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+#: Letters, digits and every byte of other scripts; punctuation parts words.
+IS_LETTER = np.array([k >= 0x80 or chr(k).isalnum() for k in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -76,9 +78,12 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def words(self) -> None:
-        """Find the words: ``starts``, ``ends``, and ``first[i]:first[i + 1]`` for text ``i``."""
-        inside = IS_WORD[self.data]
+    def words(self, kind: np.ndarray = IS_WORD) -> None:
+        """Find the words: ``starts``, ``ends``, and ``first[i]:first[i + 1]`` for text ``i``.
+
+        ``kind`` says for each byte value whether it belongs to a word.
+        """
+        inside = kind[self.data]
         begins = np.diff(inside.view(np.int8), prepend=0) == 1
         stops = np.diff(inside.view(np.int8), append=0) == -1
         edges = self.offsets[(self.offsets > 0) & (self.offsets < len(inside))]
@@ -99,6 +104,25 @@ class Texts:
         return self.hashes(self.starts, self.ends)
 
 
+class Lookup:
+    """Finds the row of each hash in a list of distinct hashes; -1 for those it lacks."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.order = np.argsort(hashes)
+        self.sorted = hashes[self.order]
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.sorted >> np.uint64(44)] = True
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        rows = np.full(len(hashes), -1, np.int64)
+        some = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
+        if len(some) and len(self.sorted):
+            at = np.minimum(np.searchsorted(self.sorted, hashes[some]), len(self.sorted) - 1)
+            hit = self.sorted[at] == hashes[some]
+            rows[some[hit]] = self.order[at[hit]]
+        return rows
+
+
 def grams(hashes: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of ``k`` successive words within a text, and where each text's grams begin."""
     counts = np.maximum(np.diff(first) - k + 1, 0)
@@ -116,12 +140,16 @@ def owners(first: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each has about ``size`` text bytes; a longer text stands alone."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES, rows: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each has about ``size`` text bytes and at most ``rows`` rows.
+
+    A longer text stands alone.
+    """
     for batch in batches:
         lengths = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0)).astype(np.int64)
         ends, start = np.cumsum(lengths), 0
         while start < len(ends):
             stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, side="right")))
+            stop = min(stop, start + rows)
             yield batch.slice(start, stop - start)
             start = stop
