@@ -65,9 +65,9 @@ class Texts:
     """Some texts as bytes ``data``, of which text ``i`` is ``offsets[i]:offsets[i + 1]``."""
 
     def __init__(self, column: pa.Array, lower: bool = False):
-        column = column.cast(pa.large_string())
+        column = column.cast(pa.large_binary())
         if column.null_count:
-            column = column.fill_null("")
+            column = column.fill_null(b"")
         _, at, data = column.buffers()
         at = np.frombuffer(at, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
         self.data = np.frombuffer(data, np.uint8)[at[0] : at[-1]] if at[-1] > at[0] else np.zeros(0, np.uint8)
