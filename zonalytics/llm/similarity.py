@@ -239,6 +239,21 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     return of.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
+def keep_first(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """One document of each group, the one with the smallest id, with all its columns.
+
+    Documents without words or without an id are all kept, but for repeated rows of one id,
+    of which the one with the smallest text hash stays.
+    """
+    groups = similar_groups(docs, size, percent)
+    gone = groups.where("component_id < doc_id").select(F.col("doc_id").alias("_id")).distinct()
+    repeated = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_n"), F.min(F.xxhash64("text")).alias("_hash")).where("_n > 1 and _id is not null")
+    gone = stored(gone.withColumn("_hash", F.lit(None).cast("long")).unionByName(repeated.join(gone, "_id", "left_anti").drop("_n")), "dropped")
+    drop = (docs["doc_id"] == F.col("_id")) & (F.col("_hash").isNull() | (F.col("_hash") != F.xxhash64(docs["text"])))
+    left = docs.join(gone, drop, "left_anti")
+    return left
+
+
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similar_groups(read_table(spark, root, "documents"))

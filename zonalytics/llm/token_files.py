@@ -156,6 +156,14 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = False) ->
     return placed.mapInArrow(run, schema)
 
 
+def encode_in_file_order(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write token files in the order in which the rows of stored ``docs`` lie in their files."""
+    spark, path = docs.sparkSession, fresh_output(docs.sparkSession, "token_files")
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    write_token_files(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), path, order=place)
+    return read_token_files(spark, path)
+
+
 def token_file_digest(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode the corpus into token files, read them back, and describe each document's ids."""
     path = fresh_output(spark, "token_files")
