@@ -20,7 +20,7 @@ BLOCK_DOCS = 64
 PERIOD = 1000
 POWER = 0.9
 MAX_EPOCHS = 4
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 5000
 
 
 def integer_shares(weights: list[float], period: int) -> list[int]:
