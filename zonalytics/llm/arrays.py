@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from zonalytics.session import fresh_output
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 IS_WORD = np.ones(256, bool)
 IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 #: Letters, digits and every byte of other scripts; punctuation parts words.
@@ -110,12 +110,14 @@ class Lookup:
     def __init__(self, hashes: np.ndarray):
         self.order = np.argsort(hashes)
         self.sorted = hashes[self.order]
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.sorted >> np.uint64(44)] = True
+        bits = min(24, max(10, len(hashes).bit_length() + 4))
+        self.down = np.uint64(64 - bits)
+        self.maybe = np.zeros(1 << bits, bool)
+        self.maybe[self.sorted >> self.down] = True
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
         rows = np.full(len(hashes), -1, np.int64)
-        some = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
+        some = np.flatnonzero(self.maybe[hashes >> self.down])
         if len(some) and len(self.sorted):
             at = np.minimum(np.searchsorted(self.sorted, hashes[some]), len(self.sorted) - 1)
             hit = self.sorted[at] == hashes[some]

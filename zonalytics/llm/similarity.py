@@ -30,9 +30,10 @@ from zonalytics.sources.tables import read_table
 
 SHINGLE = 3
 PERCENT = 90
-FREQUENT = 1 << 17
+FREQUENT = 1 << 20
+COUNTED = 2 << 20
 SKETCH_BITS = 1024
-ROWS = 2000
+ROWS = 500
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,17 +66,27 @@ def fingerprint(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _frequent(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles and their counts, as far as they repeat within a task's slices.
+    """The most frequent shingles and their counts, as far as they repeat within a task.
 
-    They only order the shingles, which any order would do correctly; at most ``FREQUENT`` are kept.
+    A task compares ``COUNTED`` shingles at a time. The counts only order the shingles, which
+    any order would do correctly; at most ``FREQUENT`` are kept.
     """
 
+    def count(held: list[np.ndarray]) -> pa.RecordBatch:
+        hashes = np.sort(np.concatenate(held))
+        begins = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
+        n = np.diff(np.append(begins, len(hashes)))
+        return pa.record_batch({"shingle": hashes[begins[n > 1]].view(np.int64), "n": n[n > 1]})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=4 << 20, rows=ROWS):
-            hashes = np.sort(shingle_sets(Texts(batch.column("text"), lower=True), size)[0])
-            begins = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
-            count = np.diff(np.append(begins, len(hashes)))
-            yield pa.record_batch({"shingle": hashes[begins[count > 1]].view(np.int64), "n": count[count > 1]})
+        held: list[np.ndarray] = []
+        for batch in slices(batches, rows=ROWS):
+            held.append(shingle_sets(Texts(batch.column("text"), lower=True), size)[0])
+            if sum(map(len, held)) > COUNTED:
+                yield count(held)
+                held = []
+        if held:
+            yield count(held)
 
     counts = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
@@ -143,7 +154,8 @@ def _overlaps(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, per
             packed = pa.array([hashes[i:j].tobytes() for i, j in zip(at, at[1:])], pa.binary())
             yield pa.record_batch({"id": batch.column("id"), "shingles": packed}).filter(pa.array(same))
 
-    texts = docs.join(wanted, "doc_id").select("id", "print_a", "text")
+    # The compared sets grow with the corpus, so they are never sent to every executor.
+    texts = docs.join(wanted.hint("merge"), "doc_id").select("id", "print_a", "text")
     shingles = stored(texts.mapInArrow(whole, "id long, shingles binary"), "shingle_sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
