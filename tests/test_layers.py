@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from zonalytics.operators.shapes import area_and_centroid, contiguity_pairs
+from zonalytics.operators.ordering import dense_index
 from zonalytics.plans import correlation, features, graph, lake, panel, places, zones
 
 SQL_JOBS = [
@@ -123,11 +124,24 @@ def test_lag_windows_on_a_series(spark):
     assert got == [(0, [1, 2, 3, 4], 5), (1, [2, 3, 4, 5], 6)]
 
 
-def test_trim_drops_label_after_gap(spark):
-    rows = [("z", f"2022_{w}", w, 1) for w in range(1, 49)] + [("z", "2022_52", 52, 1)]
-    df = spark.createDataFrame(rows, "zone_key string, period string, semana int, casos long")
-    kept = {r.period for r in panel.trim_periods_of(df).collect()}
-    assert "2022_52" not in kept and len(kept) == 48
+@pytest.mark.parametrize("tail", [0, 1, 5, 30])
+def test_trim_drops_labels_after_last_gap(spark, tail):
+    weeks = [(2021, w) for w in range(1, 11)] + [(2022, w) for w in range(20, 20 + tail)]
+    df = spark.createDataFrame([("z", f"{y}_{w}", w, 1) for y, w in weeks], "zone_key string, period string, semana int, casos long")
+    assert {r.period for r in panel.trim_periods_of(df).collect()} == {f"2021_{w}" for w in range(1, 11)}
+
+
+def test_diffusion_divides_by_out_degree(spark):
+    signal = spark.createDataFrame([(0, 1, [4.0]), (0, 2, [8.0])], "snapshot int, node int, x array<double>")
+    edges = spark.createDataFrame([(1, 2), (1, 3), (2, 1)], "src_node int, dst_node int")  # node 3 has no signal
+    got = {(r.node, r.hop): r.f for r in panel.diffusion_features_of(signal, edges, hops=2, width=1).collect()}
+    assert got == {(1, 0): [4.0], (2, 0): [8.0], (1, 1): [4.0], (2, 1): [4.0]}
+
+
+def test_dense_index_is_dense_on_many_rows(spark):
+    rows = spark.range(1_500_000).select(F.xxhash64("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    got = dense_index(rows, ["k"]).agg(F.countDistinct("idx"), F.min("idx"), F.max("idx")).first()
+    assert tuple(got) == (1_500_000, 0, 1_499_999)
 
 
 def test_nearest_places_match_brute_force(spark, small_root):
@@ -152,11 +166,30 @@ def test_nearest_places_match_brute_force(spark, small_root):
         assert near[key][2] == pytest.approx(dist, rel=1e-9)
 
 
-def test_geographic_centroid_close_to_planar(spark, small_root):
-    planar = {r.OBJECTID: (r.cx, r.cy) for r in zones.zone_centroid(spark, small_root).collect()}
-    for r in zones.geographic_centroid(spark, small_root).collect():
-        cx, cy = planar[r.OBJECTID]
-        assert abs(r.lon - cx) < 1e-5 and abs(r.lat - cy) < 1e-5
+def test_geographic_centroid_matches_a_plain_grid(spark, small_root):
+    import numpy as np
+
+    radius, lon0, lat0 = 6_371_000.0, np.radians(-75.565), np.radians(6.229)
+    got = {r.OBJECTID: (r.lon, r.lat) for r in zones.geographic_centroid(spark, small_root).collect()}
+    for zone in spark.read.parquet(f"{small_root}/zones.parquet").collect():
+        parts = []
+        for ring in zone.geometry:
+            lon, lat = np.radians([(p.x, p.y) for p in ring]).T
+            x = radius * (lon - lon0) * np.cos(lat)
+            y = radius * (lat - lat0) + x**2 * np.tan(lat0) / (2 * radius)
+            ox, oy = x[0], y[0]
+            x, y = x - ox, y - oy
+            cross = x[:-1] * y[1:] - x[1:] * y[:-1]
+            area = cross.sum() / 2
+            parts.append((abs(area), ((x[:-1] + x[1:]) * cross).sum() / (6 * area) + ox, ((y[:-1] + y[1:]) * cross).sum() / (6 * area) + oy, x.min() + ox, x.max() + ox))
+        inside = [k > 0 and parts[0][3] < p[1] < parts[0][4] and p[0] < parts[0][0] / 2 and len(parts) == 2 for k, p in enumerate(parts)]
+        if len(parts) > 1 and not any(inside):
+            inside = [False] * len(parts)
+        weight = np.array([-p[0] if hole else p[0] for p, hole in zip(parts, inside)])
+        cx, cy = (weight @ np.array([p[k] for p in parts]) / weight.sum() for k in (1, 2))
+        lat = lat0 + (cy - cx**2 * np.tan(lat0) / (2 * radius)) / radius
+        lon = lon0 + cx / (radius * np.cos(lat))
+        assert got[zone.OBJECTID] == pytest.approx((np.degrees(lon), np.degrees(lat)), abs=1e-6)
 
 
 def test_staged_etl_keeps_carriage_returns(spark):

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from zonalytics.operators.forecast import CellWeights, cell_gradient
 from zonalytics.operators.ml import least_squares, regression_metrics_of, seeded_split
 from zonalytics.plans import models, registry
+from zonalytics.plans.correlation import pairwise_correlation
+from zonalytics.plans.streams import stream_score_capture
 from zonalytics.streaming.scoring import captured, parse_body, score_and_capture
 
 
@@ -159,3 +161,29 @@ def test_capture_stream_restart_adds_no_duplicates(spark, tmp_path):
     got = spark.read.parquet(str(out / "cap"))
     assert sorted(r.request_id for r in got.collect()) == [0, 1, 2, 3, 4, 5]
     assert {r.prediction for r in got.collect()} == {106.0}
+
+
+def test_constant_column_has_no_correlation(spark):
+    rows = [(0.1, float(i % 3), 2.0 * (i % 3) if i else None) for i in range(7)]
+    got = {(r.col_a, r.col_b): r.r for r in pairwise_correlation(spark.createDataFrame(rows, "a double, b double, c double"), list("abc")).collect()}
+    assert all(got[k] is None for k in got if "a" in k)
+    assert got["b", "c"] == pytest.approx(1.0) and got["b", "b"] == pytest.approx(1.0)
+
+
+def test_builds_get_new_versions_and_scoring_registers_nothing(spark, small_root, tmp_path):
+    path = str(tmp_path / "registry")
+    for _ in range(2):
+        registry.build_model(spark, small_root, threshold=-1e9, registry_path=path)
+    rows = spark.read.parquet(path).orderBy("version").collect()
+    assert rows[1].version == rows[0].version + 1 and rows[1].package_id == rows[0].package_id + 1
+    taken = {r.package_id for r in spark.read.parquet(f"{small_root}/model_registry.parquet").collect()}
+    assert not taken & {r.package_id for r in rows}
+    assert registry.batch_score(spark, small_root, registry_path=path).count() > 0
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_capture_is_the_same_for_a_file_and_a_folder(spark, small_root, tmp_path):
+    for name in ("score_requests", "zone_stats_raw"):
+        spark.read.parquet(f"{small_root}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    file, folder = (sorted(map(str, stream_score_capture(spark, root).drop("prediction").collect())) for root in (small_root, str(tmp_path)))
+    assert file and file == folder

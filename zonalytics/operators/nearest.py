@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonalytics.session import materialize
+
 from zonalytics.schema import EARTH_RADIUS_M
 
 # Search radii in metres, growing eightfold; the last spans half the globe.
@@ -44,10 +46,11 @@ def k_nearest(
     ``queries``: query_id, group, qlat, qlon. ``candidates``: group, clat, clon and
     ``tie_cols`` (ties in distance are broken by them, ascending). Returns
     query_id, group, rank (1..k), the tie columns and distance_m. Pending query sets
-    are checkpointed between rounds to keep each round's plan short.
+    are stored between rounds to keep each round's plan short.
     """
     deg_per_m = 180.0 / (math.pi * radius_m)
-    pending = queries.select(query_id, group, "qlat", "qlon")
+    pending = materialize(queries.select(query_id, group, "qlat", "qlon"))
+    candidates = materialize(candidates.select(group, "clat", "clon", *tie_cols))
     settled: list[DataFrame] = []
     for level, r in enumerate(radii):
         last = level == len(radii) - 1
@@ -85,11 +88,14 @@ def k_nearest(
         ).where(F.col("rank") <= k)
         if not last:
             ranked = ranked.where(F.col("_found") >= k)
-        ranked = ranked.drop("_found").checkpoint()
+        ranked = ranked.drop("_found")
+        ranked = materialize(ranked)
         settled.append(ranked)
         if not last:
             done = ranked.select(query_id, group).distinct()
-            pending = pending.join(done, [query_id, group], "left_anti").checkpoint()
+            pending = materialize(pending.join(done, [query_id, group], "left_anti"))
+            if pending.isEmpty():
+                break
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)

@@ -21,13 +21,16 @@ CORRELATION_COLUMNS = [LABEL] + COUNT_FEATURES
 PRUNE_THRESHOLD = 0.9
 
 
-def _moments(width: int):
+def _moments(width: int, centre: np.ndarray):
+    """Sums of centred values by pair, and each column's least and greatest value by pair."""
+
     def fn(batches):
         acc = np.zeros((4, width, width))
+        ends = np.full((2, width, width), np.inf)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = pdf.to_numpy(dtype=float)
+            x = pdf.to_numpy(dtype=float) - centre
             m = ~np.isnan(x)
             x0 = np.where(m, x, 0.0)
             mf = m.astype(float)
@@ -35,7 +38,12 @@ def _moments(width: int):
             acc[1] += x0.T @ mf
             acc[2] += (x0 * x0).T @ mf
             acc[3] += x0.T @ x0
-        yield pd.DataFrame({"k": np.arange(acc.size, dtype=np.int64), "v": acc.ravel()})
+            for j in range(width):
+                rows = np.where(m & m[:, j : j + 1], x, np.inf)
+                ends[0, :, j] = np.minimum(ends[0, :, j], rows.min(axis=0))
+                ends[1, :, j] = np.minimum(ends[1, :, j], np.where(np.isinf(rows), np.inf, -rows).min(axis=0))
+        values = np.concatenate([acc.ravel(), ends.ravel()])
+        yield pd.DataFrame({"k": np.arange(values.size, dtype=np.int64), "v": values})
 
     return fn
 
@@ -45,11 +53,16 @@ def pairwise_correlation(df: DataFrame, cols: list[str]) -> DataFrame:
     width = len(cols)
     schema = StructType([StructField("k", LongType()), StructField("v", DoubleType())])
     values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    sums = values.mapInPandas(_moments(width), schema).groupBy("k").agg(F.sum("v").alias("v")).collect()
-    acc = np.zeros(4 * width * width)
+    means = values.agg(*[F.avg(F.nanvl(c, F.lit(None))).alias(c) for c in cols]).first()
+    centre = np.array([m or 0.0 for m in means])
+    total = F.when(F.col("k") < 4 * width * width, F.sum("v")).otherwise(F.min("v"))
+    sums = values.mapInPandas(_moments(width, centre), schema).groupBy("k").agg(total.alias("v")).collect()
+    acc = np.zeros(6 * width * width)
     for row in sums:
         acc[row["k"]] = row["v"]
-    n, sx, sxx, sxy = acc.reshape(4, width, width)
+    n, sx, sxx, sxy, low, minus_high = acc.reshape(6, width, width)
+    # Rounding leaves a constant column a tiny variance, so its range decides.
+    varies = -minus_high > low
     # For pair (a, b): sx[a, b] sums a where b is present; sx[b, a] sums b where a is present.
     sy, syy = sx.T, sxx.T
     cov = n * sxy - sx * sy
@@ -59,7 +72,7 @@ def pairwise_correlation(df: DataFrame, cols: list[str]) -> DataFrame:
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             r = None
-            if n[i, j] >= 2 and var_a[i, j] > 0 and var_b[i, j] > 0:
+            if n[i, j] >= 2 and varies[i, j] and varies[j, i] and var_a[i, j] > 0 and var_b[i, j] > 0:
                 r = float(max(-1.0, min(1.0, cov[i, j] / np.sqrt(var_a[i, j] * var_b[i, j]))))
             rows.append((a, b, r))
     return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")

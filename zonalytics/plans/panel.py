@@ -135,19 +135,22 @@ def node_edges(zones: DataFrame) -> DataFrame:
 def diffusion_features_of(signal: DataFrame, edges: DataFrame, hops: int = DIFFUSION_HOPS, width: int = LAG_WIDTH) -> DataFrame:
     """Random-walk neighbour means of the features for hops 0..hops-1.
 
-    Hop 0 is x; hop h+1 of a node is the mean of hop h over its out-neighbours (zeros
-    for a node with none). Each hop is one join of the edge list and one grouped mean.
+    Hop 0 is x; hop h+1 of a node is the sum of hop h over its out-neighbours divided by its
+    out-degree (zeros for a node with none). A neighbour without a signal row adds nothing
+    but still counts in the out-degree. Each hop is one join and one grouped sum.
     """
     # The signal feeds every hop and the node list: compute it once.
     signal = materialize(signal.select("snapshot", "node", "x"))
     current = signal.select("snapshot", "node", F.transform("x", lambda v: v.cast("double")).alias("f"))
     out = [current.withColumn("hop", F.lit(0))]
     nodes = signal.select("snapshot", "node")
+    degree = edges.groupBy("src_node").agg(F.count(F.lit(1)).alias("degree"))
+    edges = materialize(edges.join(degree, "src_node"))
     for hop in range(1, hops):
         spread = (
             edges.join(current.withColumnRenamed("node", "dst_node"), "dst_node")
             .groupBy("snapshot", F.col("src_node").alias("node"))
-            .agg(*[F.avg(F.col("f")[i]).alias(f"f{i}") for i in range(width)])
+            .agg(*[F.sum(F.col("f")[i] / F.col("degree")).alias(f"f{i}") for i in range(width)])
             .select("snapshot", "node", F.array(*[F.col(f"f{i}") for i in range(width)]).alias("f"))
         )
         zeros = F.array(*[F.lit(0.0) for _ in range(width)])
@@ -168,12 +171,11 @@ def diffusion_features(spark: SparkSession, root: str) -> DataFrame:
     return diffusion_features_of(signal, node_edges(zones))
 
 
-def trim_periods_of(panel: DataFrame, max_trailing: int = 4) -> DataFrame:
-    """Drops a short run of trailing periods that follows a gap in the week sequence.
+def trim_periods_of(panel: DataFrame) -> DataFrame:
+    """Drops the trailing periods that follow the last gap in the week sequence.
 
     Periods are ordered by (year, week); a gap is a step that is neither the next week
-    of the same year nor week 1 after week 52/53. When the run after the last gap has at
-    most ``max_trailing`` periods it is removed from the panel.
+    of the same year nor week 1 after week 52/53. A sequence without a gap stays whole.
     """
     periods = period_numbers(panel)
     w = Window.orderBy("t")
@@ -186,12 +188,7 @@ def trim_periods_of(panel: DataFrame, max_trailing: int = 4) -> DataFrame:
     segmented = flagged.withColumn("segment", F.sum("gap").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     last = segmented.agg(F.max("segment").alias("last_segment"))
     tail = segmented.join(F.broadcast(last), F.col("segment") == F.col("last_segment"))
-    tail_size = tail.groupBy("segment").agg(F.count(F.lit(1)).alias("size"))
-    dropped = (
-        tail.join(tail_size, "segment")
-        .where((F.col("segment") > 0) & (F.col("size") <= max_trailing))
-        .select("period")
-    )
+    dropped = tail.where("segment > 0").select("period")
     return panel.join(F.broadcast(dropped), "period", "left_anti")
 
 

@@ -22,7 +22,7 @@ from zonalytics.plans.models import (
     three_way_rows,
 )
 from zonalytics.schema import MODEL_FEATURES
-from zonalytics.session import fresh_output, materialize
+from zonalytics.session import fresh_output, materialize, output_root, path_exists
 from zonalytics.sources.tables import read_delimited, read_table, write_delimited, write_json, write_parquet
 
 PENDING = "PendingManualApproval"
@@ -136,14 +136,21 @@ def export_training_sets(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def own_registry(spark: SparkSession) -> str:
+    """The dataset to which model builds append their packages."""
+    return f"{output_root(spark)}/model_registry"
+
+
 def build_model(
     spark: SparkSession,
     root: str,
     group: str = DEFAULT_GROUP,
     threshold: float = GATE_THRESHOLD,
     registry_path: str | None = None,
+    register: bool = True,
 ) -> tuple[DataFrame, str]:
     """Runs the model build and returns (run row, saved model path); see train_and_register."""
+    registry_path = registry_path or own_registry(spark)
     out = fresh_output(spark, "train_and_register")
     parts = materialize(three_way_rows(model_rows(spark, root)))
     write_training_sets(parts, f"{out}/splits")
@@ -157,11 +164,13 @@ def build_model(
     write_json(report, f"{out}/evaluation")
     r2 = metrics["r2"]
     passed = r2 is not None and r2 == r2 and r2 > threshold
-    registry = read_table(spark, root, "model_registry")
-    latest = registry.where(F.col("group_name") == group).agg(F.max("version").alias("v"), F.max("package_id").alias("p")).first()
+    registry = read_table(spark, root, "model_registry").select("group_name", "version", "package_id")
+    if path_exists(spark, registry_path):
+        registry = registry.unionByName(spark.read.parquet(registry_path).select("group_name", "version", "package_id"))
+    latest = registry.agg(F.max(F.when(F.col("group_name") == group, F.col("version"))).alias("v"), F.max("package_id").alias("p")).first()
     version = (latest["v"] or 0) + 1
     status = PENDING if passed else None
-    if passed:
+    if passed and register:
         row = spark.createDataFrame(
             [
                 (
@@ -176,7 +185,7 @@ def build_model(
             ],
             "package_id long, group_name string, version int, status string, created_at timestamp_ntz, model_path string, report string",
         )
-        write_parquet(row, registry_path or f"{out}/registry", mode="append")
+        write_parquet(row, registry_path, mode="append")
     run = spark.createDataFrame(
         [(group, version, r2, metrics["mse"], passed, status, rounds, model_path)],
         "group_name string, version int, r2 double, mse double, passed boolean, status string, n_rounds int, model_path string",
@@ -206,13 +215,18 @@ def train_and_register(
     return run.select("group_name", "version", "r2", "mse", "passed", "status")
 
 
-def batch_score(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+def batch_score(spark: SparkSession, root: str, model_path: str | None = None, registry_path: str | None = None) -> DataFrame:
     """Loads the saved model and predicts every model row.
 
-    Without ``model_path`` the model build is run first and the model it saved is used.
+    Without ``model_path`` it is the newest model that the build registered. If there is none
+    yet, a model is built and saved, but not registered.
     """
+    registry_path = registry_path or own_registry(spark)
+    if model_path is None and path_exists(spark, registry_path):
+        newest = spark.read.parquet(registry_path).agg(F.max(F.struct("created_at", "package_id", "model_path")).alias("b"))
+        model_path = newest.select("b.model_path").first()[0]
     if model_path is None:
-        _, model_path = build_model(spark, root)
+        _, model_path = build_model(spark, root, register=False)
     model = GBTRegressionModel.load(model_path)
     rows = with_vector(model_rows(spark, root))
     return model.transform(rows).select("row_hash", "label", "prediction")

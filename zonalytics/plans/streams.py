@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 
 from zonalytics.plans.models import linear_fit, model_rows
-from zonalytics.session import fresh_output
+from zonalytics.session import fresh_output, is_folder
 from zonalytics.streaming.scoring import score_and_capture
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The Parquet files of table ``name`` under ``root`` read as a file stream."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(root)
-    )
+    """The Parquet files of table ``name`` under ``root`` read as a file stream.
+
+    The table is one file or a folder of part files.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def served_linear_model(spark: SparkSession, root: str):

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "zonalytics.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -16,8 +14,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` must name a shared folder (HDFS, S3, ...);
-    it is read from the session. Only a local-mode session without one gets a fresh
-    temporary folder, which is safe there because driver and executors share a disk.
+    it is read from the session. A local-mode session without one gets a new folder
+    under its warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -29,7 +27,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 "Set spark.checkpoint.dir to a shared folder before running zonalytics jobs"
             )
-        configured = tempfile.mkdtemp(prefix="zonalytics-ckpt-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints-{uuid.uuid4().hex}"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -55,15 +53,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def materialize(df):
-    """Writes ``df`` as a reliable checkpoint in the shared checkpoint folder and returns it.
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Writes ``df`` as Parquet into a fresh shared folder and returns the stored copy.
 
-    Cuts the lineage (later jobs plan against a plain scan), survives the loss of an
-    executor, and holds no executor memory, unlike a persisted cache.
+    Cuts the lineage (later jobs plan against a plain scan) and survives the loss of an
+    executor. Adaptive execution sizes the files by their data, so a few rows come back in
+    one partition and a large table in many.
     """
-    checkpoint_dir(df.sparkSession)
-    # Held only while the checkpoint is written, so the plan runs once, not twice.
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored = held.checkpoint(eager=True)
-    held.unpersist()
-    return stored
+    path = fresh_output(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
