@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ CHUNK_IDS = 1 << 19
 PART_BYTES = 24 << 20
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
-WORDS_KEPT = 400_000
+WORDS_KEPT = 800_000
 CHUNKS = "part int, chunk int, offset long, n_ids long, doc_ids array<long>, n_tokens array<long>, planes array<binary>"
 #: A lone space between two characters that aren't white space always begins a new token.
 ODD_SPACE = re.compile(r"\s[ ]|[ ]\s|^[ ]|[ ]$")
@@ -73,6 +74,12 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that later tasks know the usual pieces."""
+    return Encoder(path)
+
+
 def pack(ids: bytes) -> list[bytes]:
     """Compressed byte planes of each block of ids: four entries a block, lowest bytes first."""
     press = zstandard.ZstdCompressor(level=3)
@@ -100,7 +107,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
     ends = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = Encoder(vocabulary), TaskContext.get().partitionId()
+        encode, part = encoder(vocabulary), TaskContext.get().partitionId()
         ids, doc_ids, counts, held, chunk, offset = [], [], [], 0, 0, 0
 
         def row() -> pa.RecordBatch:
