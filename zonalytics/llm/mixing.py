@@ -51,6 +51,11 @@ def schedule(shares: list[int]) -> list[int]:
     return order
 
 
+def _name(source: str | None) -> str:
+    """A source's key in joins, which null must not break."""
+    return "" if source is None else f"={source}"
+
+
 def mix_sources(
     docs: DataFrame, weights: dict[str | None, float] | None = None, power: float = POWER, block: int = BLOCK_DOCS, max_epochs: int = MAX_EPOCHS
 ) -> DataFrame:
@@ -75,18 +80,18 @@ def mix_sources(
         slots[k].append(slot)
     last = max(((n - 1) // block // x) * sum(shares) + slots[k][(n - 1) // block % x] for k, ((_, n), x) in enumerate(zip(sizes, shares)))
     plan = F.broadcast(
-        spark.createDataFrame([(s, n, x, at) for (s, n), x, at in zip(sizes, shares, slots)], "_source string, _size long, _share int, _slots array<int>")
+        spark.createDataFrame([(_name(s), n, x, at) for (s, n), x, at in zip(sizes, shares, slots)], "_source string, _size long, _share int, _slots array<int>")
     )
 
     # Number the documents of each source in buckets, so that no source is sorted in one task.
     buckets = sum(n for _, n in sizes) // BUCKET_ROWS + 1
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id")).withColumn("_bucket", F.pmod("_key", F.lit(buckets)))
-    counts = keyed.groupBy(F.col("source").alias("_source"), F.col("_bucket").alias("_b")).agg(F.count("*").alias("_n"))
-    before = F.sum("_n").over(Window.partitionBy("_source").orderBy("_b")) - F.col("_n")
-    starts = counts.select("_source", "_b", before.alias("_before"))
-    within = F.row_number().over(Window.partitionBy("source", "_bucket").orderBy("_key", "doc_id")) - 1
-    placed = keyed.withColumn("_within", within).join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_b"))).drop("_source")
-    placed = placed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    keyed = docs.withColumns({"_source": name, "_key": F.xxhash64("doc_id")}).withColumn("_bucket", F.pmod("_key", F.lit(buckets)))
+    counts = keyed.groupBy("_source", "_bucket").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("_source").orderBy("_bucket")) - F.col("_n")
+    starts = counts.select("_source", "_bucket", before.alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_source", "_bucket").orderBy("_key", "doc_id")) - 1
+    placed = keyed.withColumn("_within", within).join(starts, ["_source", "_bucket"]).join(plan, "_source")
 
     place = F.col("_before") + F.col("_within") + F.col("epoch") * F.col("_size")
     number = F.floor(F.col("_place") / block)
