@@ -6,10 +6,10 @@ the sets that begin with it, and three rules skip most of a list:
 
 * position: what follows a shingle in both sets bounds their overlap, and so does their size;
 * parity sketches: differing bits bound the number of shingles that only one set has;
-* set relations: each set is first compared with the leader of its part of the list. Two sets
-  that the leader's groups don't already join can overlap no more than one of them does with
-  the leader, plus what the other has beyond the leader. Only pairs that this leaves open
-  are compared.
+* set relations: each set is first compared with the leader of its part of the list, then with
+  further leaders that aren't in its group yet. Two sets that these groups don't already join
+  can overlap no more than one of them does with the first leader, plus what the other has
+  beyond it. Only pairs that this leaves open are compared.
 
 Copies of a set enter the lists once. Groups of any size are joined through their leaders, so
 that no group is expanded into pairs.
@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,9 @@ PERCENT = 90
 FREQUENT = 1 << 20
 COUNTED = 2 << 20
 SKETCH_BITS = 1024
+SKETCH = SKETCH_BITS // 64
+LEADERS = 8
+SELDOM = 10
 ROWS = 500
 
 
@@ -104,7 +109,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
             n, owner = np.diff(at), owners(at)
             print_a, print_b = fingerprint(hashes, at), fingerprint(mix(hashes ^ ODD), at)
             bits = np.bincount(owner * SKETCH_BITS + (hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=batch.num_rows * SKETCH_BITS)
-            sketch = np.packbits((bits & 1).astype(np.uint8).reshape(-1, SKETCH_BITS), axis=1)
+            sketch = np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
 
             known = lookup(hashes)
             level = np.where(known >= 0, np.minimum(counts[known], 2**15 - 1), 0) if len(counts) else np.zeros(len(hashes), np.int64)
@@ -115,10 +120,10 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
             ends = np.concatenate([[0], np.cumsum(length)])
             rows = np.arange(ends[-1]) + np.repeat(at[:-1] - ends[:-1], length)
             prefix = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token[order[rows]].view(np.int64)))
-            columns = [batch.column("doc_id"), pa.array(n), pa.array(print_a), pa.array(print_b), pa.array([x.tobytes() for x in sketch], pa.binary()), prefix]
+            columns = [batch.column("doc_id"), pa.array(n), pa.array(print_a), pa.array(print_b), pa.FixedSizeListArray.from_arrays(sketch, SKETCH).cast(pa.list_(pa.int64())), prefix]
             yield pa.record_batch(columns, ["doc_id", "n", "print_a", "print_b", "sketch", "prefix"])
 
-    schema = "doc_id long, n long, print_a long, print_b long, sketch binary, prefix array<long>"
+    schema = "doc_id long, n long, print_a long, print_b long, sketch array<long>, prefix array<long>"
     return docs.mapInArrow(run, schema)
 
 
@@ -127,6 +132,12 @@ def _enough(overlap: Column, n: Column, m: Column, percent: int) -> Column:
     return overlap * (100 + percent) >= percent * (n + m)
 
 
+def _most(x: str, y: str, n: str, m: str) -> Column:
+    """The largest overlap that the parity sketches ``x`` and ``y`` of two sets allow."""
+    apart = reduce(add, (F.bit_count(F.col(x)[k].bitwiseXOR(F.col(y)[k])) for k in range(SKETCH)))
+    return F.least(F.floor((F.col(n) + F.col(m) - apart) / 2), n, m)
+
+
 def _overlaps(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Exact overlaps of the pairs ``(a, b)`` that pass the sketches, as ``a, b, n, m, overlap``.
 
@@ -134,15 +145,8 @@ def _overlaps(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, per
     """
     about = sets.select("id", "n", "sketch")
 
-    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64) for c in ("x", "y"))
-            n, m = (np.asarray(batch.column(c)) for c in "nm")
-            most = (n + m - np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)) // 2
-            yield pa.record_batch([*(batch.column(c) for c in "abnm"), pa.array(np.minimum(most, np.minimum(n, m)))], [*"abnm", "overlap"])
-
-    sketched = pairs.join(about.toDF("a", "n", "x"), "a").join(about.toDF("b", "m", "y"), "b").select(*"abnmxy")
-    bounded = stored(sketched.mapInArrow(bound, "a long, b long, n long, m long, overlap long"), "bounded_pairs")
+    sketched = pairs.join(about.toDF("a", "n", "x"), "a").join(about.toDF("b", "m", "y"), "b")
+    bounded = stored(sketched.select(*"abnm", _most(*"xynm").alias("overlap")), "bounded_pairs")
     open_ = _enough(F.col("overlap"), F.col("n"), F.col("m"), percent)
     wanted = bounded.where(open_).select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = stored(sets.select("id", "doc_id", "print_a").join(wanted, "id"), "compared_sets")
@@ -222,8 +226,27 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     links = overlaps.where(similar).select("a", "b")
     groups = connected(links)
 
+    # Each set against further leaders of its lists, as far as they are in other groups. The same
+    # few sets lead in all lists that they are in, so that most of these pairs coincide. Rounds
+    # end when leaders seldom join anything; what they miss is left to the exact step below.
+    compared, turn, joined, tried = overlaps.select("a", "b"), 0, 1, 1
+    while joined * SELDOM >= tried > 0:
+        placed = lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        member, seeds = F.struct("id", "n", "at", "component"), range(turn * LEADERS, (turn + 1) * LEADERS)
+        leads = placed.groupBy("token", "band").agg(F.array(*(F.min_by(member, F.xxhash64("id", F.lit(k))) for k in seeds)).alias("leads"))
+        leads = leads.select("token", F.explode(F.array("band", F.col("band") - 1)).alias("band"), F.explode(F.array_distinct("leads")).alias("lead"))
+        led = placed.join(leads, ["token", "band"]).where((F.col("component") != F.col("lead.component")) & close)
+        pairs = led.select(F.greatest("id", "lead.id").alias("a"), F.least("id", "lead.id").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
+        further = _overlaps(pairs, sets, docs, size, percent)
+        compared = compared.unionByName(further.select("a", "b"))
+        tried, joined = further.agg(F.count("*"), F.count_if(similar)).first()
+        if joined:
+            links = links.unionByName(further.where(similar).select("a", "b"))
+            groups = connected(links)
+        turn += 1
+
     # What the leaders left open: sets of one list that are still in different groups. Each
-    # brings its leader and what it has in common with it.
+    # brings its first leader and what it has in common with it.
     placed = lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("token").agg(F.min("component").alias("main"), F.max("component").alias("other")).where("main < other")
     placed = placed.join(mixed.select("token", "main"), "token").join(leaders.select("token", "band", F.col("lead.id").alias("lead")), ["token", "band"])
@@ -232,7 +255,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     itself = F.col("id") == F.col("lead")
     placed = placed.withColumns({"overlap": F.when(itself, F.col("n")).otherwise(F.col("overlap")), "exact": itself | F.coalesce("exact", F.lit(False))})
     earlier = F.slice("prefix", F.lit(1), F.col("at")).alias("earlier")
-    placed = stored(placed.join(sets.select("id", "prefix"), "id").select(*placed.columns, earlier), "open_lists")
+    placed = stored(placed.join(sets.select("id", "sketch", "prefix"), "id").select(*placed.columns, "sketch", earlier), "open_lists")
     x, y = placed.where("component != main").alias("x"), placed.alias("y")
     rest = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
     for one, other in ("xy", "yx"):
@@ -241,8 +264,9 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     apart = (F.col("x.component") != F.col("y.component")) & _enough(rest, F.col("x.n"), F.col("y.n"), percent)
     # Two sets meet in the list of the first shingle that they share, and in no later one.
     apart = apart & ~F.arrays_overlap("x.earlier", "y.earlier")
+    apart = apart & _enough(_most("x.sketch", "y.sketch", "x.n", "y.n"), F.col("x.n"), F.col("y.n"), percent)
     opened = x.join(y, (F.col("x.token") == F.col("y.token")) & apart)
-    opened = opened.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct().join(known, ["a", "b"], "left_anti")
+    opened = opened.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
     more = _overlaps(opened, sets, docs, size, percent).where(similar)
     if not more.isEmpty():
         groups = connected(links.unionByName(more.select("a", "b")))
