@@ -33,9 +33,10 @@ PART_BYTES = 24 << 20
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 WORDS_KEPT = 800_000
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 CHUNKS = "part int, chunk int, offset long, n_ids long, doc_ids array<long>, n_tokens array<long>, planes array<binary>"
 #: A lone space between two characters that aren't white space always begins a new token.
-ODD_SPACE = re.compile(r"\s[ ]|[ ]\s|^[ ]|[ ]$")
 CUT = re.compile(r"(?<=\S)[ ](?=\S)")
 
 
@@ -52,23 +53,31 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[k for token, k in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def __call__(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        pieces = CUT.split(text) if ODD_SPACE.search(text) else text.split(" ")
-        head, rest = pieces[0], pieces[1:]
+        head, *rest = text.split(" ")
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        known = self.known
-        try:
-            return self._one(head) + b"".join([known[x] for x in rest])
-        except KeyError:
-            new = list({x for x in rest if x not in known})
-            for piece, code in zip(new, self.tokenizer.encode_batch_fast([" " + x for x in new], add_special_tokens=False)):
-                known[piece] = np.array(code.ids, "<u4").tobytes()
-            return self._one(head) + b"".join([known[x] for x in rest])
+        new = list(set(rest).difference(self.known))
+        if head and not head[-1].isspace() and all(x and not x[0].isspace() and not x[-1].isspace() for x in new):
+            if new:
+                self._learn(new)
+            return self._one(head) + b"".join(map(self.known.__getitem__, rest))
+        # Other white space touches a space here: only lone spaces part the pieces.
+        return b"".join([self._one(" " * (k > 0) + x) for k, x in enumerate(CUT.split(text))])
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces in one go; each begins with the only token that opens with a space."""
+        ids = np.frombuffer(self._one(" " + " ".join(pieces)), "<u4")
+        at = np.append(np.flatnonzero(self.opens[ids]), len(ids)) * 4
+        data, at = ids.tobytes(), at.tolist()
+        self.known.update(zip(pieces, [data[i:j] for i, j in zip(at, at[1:])], strict=True))
 
     def _one(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
