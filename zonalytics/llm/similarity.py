@@ -6,8 +6,8 @@ the sets that begin with it, and three rules skip most of a list:
 
 * position: what follows a shingle in both sets bounds their overlap, and so does their size;
 * parity sketches: differing bits bound the number of shingles that only one set has;
-* set relations: each set is first compared with the leader of its part of the list, then with
-  further leaders that aren't in its group yet. Two sets that these groups don't already join
+* set relations: each set is first compared with the leader of its part of the list, and with
+  further leaders where the list is long. Two sets that the leaders' groups don't already join
   can overlap no more than one of them does with the first leader, plus what the other has
   beyond it. Only pairs that this leaves open are compared.
 
@@ -36,8 +36,8 @@ FREQUENT = 1 << 20
 COUNTED = 2 << 20
 SKETCH_BITS = 1024
 SKETCH = SKETCH_BITS // 64
+FOLDED = 4
 LEADERS = 8
-SELDOM = 10
 ROWS = 500
 
 
@@ -132,12 +132,17 @@ def _enough(overlap: Column, n: Column, m: Column, percent: int) -> Column:
     return overlap * (100 + percent) >= percent * (n + m)
 
 
-def _most(x: str, y: str, n: str, m: str) -> Column:
+def _most(x: str, y: str, n: str, m: str, size: int = SKETCH) -> Column:
     """The largest overlap that the parity sketches ``x`` and ``y`` of two sets allow."""
-    apart = reduce(add, (F.bit_count(F.col(x)[k].bitwiseXOR(F.col(y)[k])) for k in range(SKETCH)))
+    apart = reduce(add, (F.bit_count(F.col(x)[k].bitwiseXOR(F.col(y)[k])) for k in range(size)))
     return F.least(F.floor((F.col(n) + F.col(m) - apart) / 2), n, m)
 
 
+def _folded(sketch: str) -> Column:
+    """A parity sketch of ``FOLDED`` numbers, for lists that hold each set many times."""
+    return F.array(*(reduce(Column.bitwiseXOR, (F.col(sketch)[k] for k in range(j, SKETCH, FOLDED))) for j in range(FOLDED)))
+
+
 def _overlaps(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Exact overlaps of the pairs ``(a, b)`` that pass the sketches, as ``a, b, n, m, overlap``.
 
@@ -211,13 +216,17 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     # Lists of the sets that begin with each shingle, without shingles that only one set has.
     step = -math.log(percent / 100 - 0.005)
     lists = sets.select("id", "n", F.posexplode("prefix").alias("at", "token"))
-    shared = stored(lists.groupBy("token").count().where("count > 1").select("token"), "shared_tokens")
+    shared = stored(lists.groupBy("token").count().where("count > 1").withColumnRenamed("count", "sharing"), "shared_tokens")
     band = F.floor(F.log("n") / step).cast("int")
     lists = stored(lists.join(shared, "token").withColumn("band", band), "lists")
 
     # Each set against the leaders of its own and the next part of its lists.
     leaders = lists.groupBy("token", "band").agg(F.min(F.struct("id", "n", "at")).alias("lead"))
-    near = leaders.select("token", "lead", F.explode(F.array("band", F.col("band") - 1)).alias("band"))
+    # The same few sets lead in all long lists that they are in, so that most of these pairs coincide.
+    further = F.array(*(F.min_by(F.struct("id", "n", "at"), F.xxhash64("id", F.lit(k))) for k in range(LEADERS)))
+    further = lists.where(F.col("sharing") > 2 * LEADERS).groupBy("token", "band").agg(further.alias("leads"))
+    every = leaders.unionByName(further.select("token", "band", F.explode(F.array_distinct("leads")).alias("lead")))
+    near = every.select("token", "lead", F.explode(F.array("band", F.col("band") - 1)).alias("band"))
     close = _enough(F.least(F.col("n") - F.col("at"), F.col("lead.n") - F.col("lead.at")), F.col("n"), F.col("lead.n"), percent)
     led = lists.join(near, ["token", "band"]).where((F.col("id") != F.col("lead.id")) & close)
     pairs = led.select(F.greatest("id", "lead.id").alias("a"), F.least("id", "lead.id").alias("b")).distinct()
@@ -226,25 +235,6 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     links = overlaps.where(similar).select("a", "b")
     groups = connected(links)
 
-    # Each set against further leaders of its lists, as far as they are in other groups. The same
-    # few sets lead in all lists that they are in, so that most of these pairs coincide. Rounds
-    # end when leaders seldom join anything; what they miss is left to the exact step below.
-    compared, turn, joined, tried = overlaps.select("a", "b"), 0, 1, 1
-    while joined * SELDOM >= tried > 0:
-        placed = lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        member, seeds = F.struct("id", "n", "at", "component"), range(turn * LEADERS, (turn + 1) * LEADERS)
-        leads = placed.groupBy("token", "band").agg(F.array(*(F.min_by(member, F.xxhash64("id", F.lit(k))) for k in seeds)).alias("leads"))
-        leads = leads.select("token", F.explode(F.array("band", F.col("band") - 1)).alias("band"), F.explode(F.array_distinct("leads")).alias("lead"))
-        led = placed.join(leads, ["token", "band"]).where((F.col("component") != F.col("lead.component")) & close)
-        pairs = led.select(F.greatest("id", "lead.id").alias("a"), F.least("id", "lead.id").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
-        further = _overlaps(pairs, sets, docs, size, percent)
-        compared = compared.unionByName(further.select("a", "b"))
-        tried, joined = further.agg(F.count("*"), F.count_if(similar)).first()
-        if joined:
-            links = links.unionByName(further.where(similar).select("a", "b"))
-            groups = connected(links)
-        turn += 1
-
     # What the leaders left open: sets of one list that are still in different groups. Each
     # brings its first leader and what it has in common with it.
     placed = lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -255,7 +245,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     itself = F.col("id") == F.col("lead")
     placed = placed.withColumns({"overlap": F.when(itself, F.col("n")).otherwise(F.col("overlap")), "exact": itself | F.coalesce("exact", F.lit(False))})
     earlier = F.slice("prefix", F.lit(1), F.col("at")).alias("earlier")
-    placed = stored(placed.join(sets.select("id", "sketch", "prefix"), "id").select(*placed.columns, "sketch", earlier), "open_lists")
+    placed = stored(placed.join(sets.select("id", _folded("sketch").alias("sketch"), "prefix"), "id").select(*placed.columns, "sketch", earlier), "open_lists")
     x, y = placed.where("component != main").alias("x"), placed.alias("y")
     rest = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
     for one, other in ("xy", "yx"):
@@ -264,9 +254,9 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     apart = (F.col("x.component") != F.col("y.component")) & _enough(rest, F.col("x.n"), F.col("y.n"), percent)
     # Two sets meet in the list of the first shingle that they share, and in no later one.
     apart = apart & ~F.arrays_overlap("x.earlier", "y.earlier")
-    apart = apart & _enough(_most("x.sketch", "y.sketch", "x.n", "y.n"), F.col("x.n"), F.col("y.n"), percent)
+    apart = apart & _enough(_most("x.sketch", "y.sketch", "x.n", "y.n", FOLDED), F.col("x.n"), F.col("y.n"), percent)
     opened = x.join(y, (F.col("x.token") == F.col("y.token")) & apart)
-    opened = opened.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
+    opened = opened.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct().join(known.select("a", "b"), ["a", "b"], "left_anti")
     more = _overlaps(opened, sets, docs, size, percent).where(similar)
     if not more.isEmpty():
         groups = connected(links.unionByName(more.select("a", "b")))
