@@ -3,6 +3,8 @@
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from zonalytics.llm.language_model import score_texts, train_network
 
 
@@ -28,3 +30,15 @@ def test_empty_corpus(spark):
     docs = spark.createDataFrame([(1, None)], "doc_id long, text string")
     assert score_texts(docs, train_network(docs)).first().n_words == 0
     assert score_texts(docs.limit(0), train_network(docs.limit(0))).count() == 0
+
+
+def test_probabilities_of_all_words_add_up(spark, data_dir):
+    docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet")).select("doc_id", "text")
+    network = train_network(docs)
+    words = docs.select(F.explode(F.split("text", r"[ \t-\r]+")).alias("text")).where("text != ''").distinct()
+    alone = score_texts(words.withColumn("doc_id", F.lit(1)), network)
+    assert 0.95 < alone.agg(F.sum(F.exp("log_likelihood"))).first()[0] < 1.0001
+
+    # Made up for the test: words that no document holds.
+    junk = spark.createDataFrame([(k, " ".join(f"zqx{k}v{j}" for j in range(100))) for k in range(20)], "doc_id long, text string")
+    assert score_texts(junk, network).agg(F.max("per_word")).first()[0] < score_texts(docs, network).agg(F.avg("per_word")).first()[0] - 3

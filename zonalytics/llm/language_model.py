@@ -5,10 +5,14 @@ each of the four places and predicts first the word's frequency class, then the
 the class, so that a prediction costs two short softmaxes. It learns in one pass over the
 whole corpus: each task masks a share of the words of its own documents, and the tasks' parameters are averaged
 by their number of words. A document's score is the sum of its words' log-probabilities.
+
+The vocabulary grows with the root of the corpus. Rarer words share slots: the network predicts the
+slot, and a word gets its part of the slot's probability by how often it occurs in the corpus.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterator
 
@@ -21,15 +25,18 @@ from zonalytics.llm.arrays import Lookup, Texts, owners, slices, stored
 from zonalytics.sources.tables import read_table
 
 PLACES = (-2, -1, 1, 2)
-CLASSES = SIZE = 32
-WORDS = CLASSES * SIZE
-KNOWN = WORDS - SIZE  # the last class is shared by all rarer words
-EDGE = WORDS  # stands for what lies beyond a document's ends
+# With ``n`` words in the corpus, a word that occurs ``sqrt(n) / KNOWN`` times has weights of its own, so that at
+# most ``KNOWN * sqrt(n)`` words have. Tasks hold the counts of words from ``sqrt(n) / COUNTED`` times on; the
+# counts of all others are joined.
+KNOWN = 20
+COUNTED = 400
+UNSEEN = 0.5  # the count of a word that the corpus lacks
 DEPTH = 16
 BATCH = 4096
 MASKED = 7  # in training, every so many words one is masked and predicted
 RATE = 2.0
-MERGED = 64
+MERGED_BYTES = 64 << 20
+CACHED = 1 << 16  # outputs worked on at a time, so that they stay in the cache
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -46,74 +53,105 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 class Network:
-    """Embeddings by place and word, and output weights by class and by word."""
+    """Embeddings by place and word, and output weights by class and by word.
+
+    There are ``size`` classes of ``size`` words. The last class is the slots that all rarer words share.
+    """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int):
-        """``words`` are the most frequent word hashes, the commonest first, with their counts."""
-        self.lookup = Lookup(words)
+    def __init__(self, counts: DataFrame):
+        """``counts`` has every word hash of the corpus with its number ``n``."""
+        self.counts = counts
+        total = counts.agg(F.sum("n")).first()[0] or 0
+        often = counts.where(F.col("n") * COUNTED >= math.sqrt(total)).toArrow()
+        words, n = (np.asarray(often.column(k).combine_chunks()) for k in ("word", "n"))
+        order = np.lexsort((words, -n))
+        words, self.n = words[order], n[order].astype(float)
+        self.lookup = Lookup(words.view(np.uint64))
+        self.known = int((self.n * KNOWN >= math.sqrt(total)).sum())
+        self.size = size = math.ceil((1 + math.sqrt(1 + 4 * self.known)) / 2) + 1
+        self.edge = size * size  # stands for what lies beyond a document's ends
+        slots = np.zeros(size)
+        for row in counts.groupBy(F.pmod("word", F.lit(size)).alias("slot")).agg(F.sum("n").alias("n")).collect():
+            slots[row.slot] = row.n
+        slots -= np.bincount(words[: self.known] % size, self.n[: self.known], minlength=size)
+        self.slot_logs = np.log(slots + 2 * UNSEEN)
         rng = np.random.default_rng(5)
-        rest = max(total - counts.sum(), 1)
-        seen = np.concatenate([counts, np.zeros(KNOWN - len(counts)), np.full(SIZE, rest / SIZE)]) + 0.5
-        classes = seen.reshape(CLASSES, SIZE)
+        seen = np.concatenate([self.n[: self.known], np.zeros(size * (size - 1) - self.known), slots]) + 0.5
+        classes = seen.reshape(size, size)
         # The biases alone give each word its share of the corpus.
         self.weights = {
-            "embed": rng.normal(0, 0.3, (len(PLACES) * (WORDS + 1), DEPTH)).astype(np.float32),
-            "by_class": np.zeros((DEPTH, CLASSES), np.float32),
+            "embed": rng.normal(0, 0.3, (len(PLACES) * (self.edge + 1), DEPTH)).astype(np.float32),
+            "by_class": np.zeros((DEPTH, size), np.float32),
             "class_bias": np.log(classes.sum(axis=1) / seen.sum()).astype(np.float32),
-            "by_word": np.zeros((CLASSES, DEPTH, SIZE), np.float32),
+            "by_word": np.zeros((size, DEPTH, size), np.float32),
             "word_bias": np.log(classes / classes.sum(axis=1, keepdims=True)).astype(np.float32),
         }
 
-    def read(self, texts: Texts, start: int = 0, step: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which words are predicted, their numbers, and the embedding rows of their neighbours.
+    def __getstate__(self) -> dict:
+        """What tasks need: all but the table of counts."""
+        return {k: v for k, v in self.__dict__.items() if k != "counts"}
+
+    def number(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each word, the logarithm of its share of that number, and which words' counts are to be joined.
+
+        The share of those lacks their count.
+        """
+        row = self.lookup(hashes)
+        rare = np.flatnonzero((row < 0) | (row >= self.known))
+        slot = hashes[rare].view(np.int64) % self.size
+        count = np.where(row[rare] < 0, 1.0, self.n[row[rare]] if len(self.n) else 1.0)
+        share = np.zeros(len(row))
+        share[rare] = np.log(count) - self.slot_logs[slot]
+        open_ = row < 0
+        row[rare] = self.size * (self.size - 1) + slot
+        return row, share, open_
+
+    def read(self, texts: Texts, number: np.ndarray, start: int = 0, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words that are predicted, and the embedding rows of their neighbours.
 
         These are every ``step``-th word from ``start`` on.
         """
-        texts.words()
-        hashes = texts.word_hashes()
-        number = self.lookup(hashes)
-        rare = number < 0
-        number[rare] = KNOWN + (hashes[rare] % np.uint64(SIZE)).astype(np.int64)
         at = np.arange(start, len(number), step)
         text = np.searchsorted(texts.first, at, side="right") if step > 1 else owners(texts.first) + 1
         begin, end = texts.first[text - 1], texts.first[np.minimum(text, len(texts))]
-        padded = np.concatenate([[EDGE, EDGE], number, [EDGE, EDGE]]).astype(np.int32)
+        padded = np.concatenate([[self.edge] * 2, number, [self.edge] * 2]).astype(np.int32)
         around = np.empty((len(at), len(PLACES)), np.int32)
         for k, place in enumerate(PLACES):
             inside = at + place >= begin if place < 0 else at + place < end
-            around[:, k] = np.where(inside, padded[at + place + 2], EDGE) + k * (WORDS + 1)
-        return at, number[at], around
+            around[:, k] = np.where(inside, padded[at + place + 2], self.edge) + k * (self.edge + 1)
+        return number[at], around
 
     def run(self, word: np.ndarray, around: np.ndarray, rate: float = 0.0) -> np.ndarray:
         """Log-probability of each word; with a ``rate`` also one step down the gradient."""
-        w, n = self.weights, len(word)
-        order = np.argsort((word // SIZE).astype(np.uint8), kind="stable")
+        w, n, size = self.weights, len(word), self.size
+        order = np.argsort((word // size).astype(np.uint16), kind="stable")
         word, around = word[order], around[order]
-        group, inner = word // SIZE, word % SIZE
+        group, inner = word // size, word % size
         embed = w["embed"]
         hidden = embed[around[:, 0]]
         for k in range(1, len(PLACES)):
             hidden += embed[around[:, k]]
         np.tanh(hidden, out=hidden)
-        scores, share = _softmax(hidden @ w["by_class"] + w["class_bias"], group)
-        ends = np.searchsorted(group, np.arange(CLASSES + 1))
+        scores, share = _softmax(hidden, w["by_class"], w["class_bias"], group, rate > 0)
+        ends = np.searchsorted(group, np.arange(size + 1))
         if rate:
             back = share @ w["by_class"].T
             w["by_class"] -= rate * (hidden.T @ share) / n
             w["class_bias"] -= rate * share.mean(axis=0)
         for c in np.flatnonzero(np.diff(ends)):
             part = slice(ends[c], ends[c + 1])
-            found, share = _softmax(hidden[part] @ w["by_word"][c] + w["word_bias"][c], inner[part])
+            found, share = _softmax(hidden[part], w["by_word"][c], w["word_bias"][c], inner[part], rate > 0)
             scores[part] += found
             if rate:
                 back[part] += share @ w["by_word"][c].T
-                size = max(len(share), 32)
-                w["by_word"][c] -= rate * (hidden[part].T @ share) / size
-                w["word_bias"][c] -= rate * share.sum(axis=0) / size
+                many = max(len(share), 32)
+                w["by_word"][c] -= rate * (hidden[part].T @ share) / many
+                w["word_bias"][c] -= rate * share.sum(axis=0) / many
         if rate:
             back *= 1 - hidden**2
             flat = around.ravel()
-            by_row = np.argsort(flat.astype(np.uint16), kind="stable")
+            by_row = np.argsort(flat.astype(np.uint16), kind="stable")  # 16 bits at a time sort fastest
+            by_row = by_row[np.argsort((flat[by_row] >> 16).astype(np.uint16), kind="stable")]
             begins = np.flatnonzero(np.diff(flat[by_row], prepend=-1))
             slope = np.add.reduceat(back[by_row // len(PLACES)], begins)
             # A row's mean gradient, damped for rows seen once or twice.
@@ -123,17 +161,27 @@ class Network:
         return out
 
 
-def _softmax(x: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of each row's target, and the slope of its negative by ``x``."""
-    rows = np.arange(len(x))
-    np.minimum(x, 60, out=x)
-    scores = x[rows, target]
-    np.exp(x, out=x)
-    total = x @ np.ones(x.shape[1], np.float32)
-    scores -= np.log(total)
-    x /= total[:, None]
-    x[rows, target] -= 1
-    return scores, x
+def _softmax(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray, target: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probability of each row's target and, with ``slopes``, the slope of its negative by the outputs."""
+    n, size = len(hidden), len(bias)
+    scores, ones = np.empty(n, np.float32), np.ones(size, np.float32)
+    step = max(CACHED // size, 1)
+    out = np.empty((n if slopes else min(n, step), size), np.float32)
+    for k in range(0, n, step):
+        part = slice(k, min(k + step, n))
+        x = out[part] if slopes else out[: part.stop - k]
+        np.matmul(hidden[part], weights, out=x)
+        x += bias
+        np.minimum(x, 60, out=x)
+        at = np.arange(0, x.size, size) + target[part]
+        found = x.ravel()[at]
+        np.exp(x, out=x)
+        total = x @ ones
+        scores[part] = found - np.log(total)
+        if slopes:
+            x *= (1 / total)[:, None]
+            x.ravel()[at] -= 1
+    return scores, out if slopes else None
 
 
 def _pack(weights: dict[str, np.ndarray], n: int) -> pa.RecordBatch:
@@ -156,15 +204,14 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_network(docs: DataFrame, rate: float = RATE) -> Network:
     """Count the words of all documents, then train on every one of them."""
-    counts = stored(word_counts(docs), "word_counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).collect()
-    network = Network(np.array([r.word for r in top], np.int64).view(np.uint64), np.array([r.n for r in top], float), total)
+    network = Network(stored(word_counts(docs), "word_counts"))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
         for batch in slices(batches):
-            _, word, around = network.read(Texts(batch.column("text")), seen % MASKED, MASKED)
+            texts = Texts(batch.column("text"))
+            texts.words()
+            word, around = network.read(texts, network.number(texts.word_hashes())[0], seen % MASKED, MASKED)
             order = np.random.default_rng(seen).permutation(len(word))
             for k in range(0, len(word), BATCH):
                 network.run(word[order[k : k + BATCH]], around[order[k : k + BATCH]], rate)
@@ -174,8 +221,9 @@ def train_network(docs: DataFrame, rate: float = RATE) -> Network:
 
     models = stored(docs.select("text").mapInArrow(train, "n long, weights binary"), "networks")
     left = models.count()
+    merged = min(max(MERGED_BYTES // sum(w.nbytes for w in network.weights.values()), 2), 64)
     while left > 1:
-        left = -(-left // MERGED)
+        left = -(-left // merged)
         models = models.repartition(left).mapInArrow(_average, "n long, weights binary")
     for row in models.collect():
         network.weights = pickle.loads(row.weights)
@@ -185,21 +233,30 @@ def train_network(docs: DataFrame, rate: float = RATE) -> Network:
 def score_texts(docs: DataFrame, network: Network) -> DataFrame:
     """Number of words, summed log-probability and its mean a word for each document.
 
-    Null and empty texts have 0 words, a sum of 0 and no mean. Repeated rows each get a row.
+    Null and empty texts have 0 words, a sum of 0 and no mean. Repeated rows each get a row. A word that
+    the network's corpus lacks counts as half an occurrence in its slot.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = Texts(batch.column("text"))
-            _, word, around = network.read(texts)
-            parts = [network.run(word[k : k + 4 * BATCH], around[k : k + 4 * BATCH]) for k in range(0, len(word), 4 * BATCH)]
-            n = np.diff(texts.first)
-            score = np.bincount(owners(texts.first), np.concatenate(parts) if parts else None, minlength=len(texts)).astype(float)
-            mean = pa.array(score / np.maximum(n, 1), mask=n == 0)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(n), pa.array(score), mean], ["doc_id", "n_words", "log_likelihood", "per_word"])
-
-    schema = "doc_id long, n_words long, log_likelihood double, per_word double"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
+            texts.words()
+            hashes, first = texts.word_hashes(), texts.first
+            number, share, open_ = network.number(hashes)
+            word, around = network.read(texts, number)
+            for k in range(0, len(word), 4 * BATCH):
+                share[k : k + 4 * BATCH] += network.run(word[k : k + 4 * BATCH], around[k : k + 4 * BATCH])
+            score = np.bincount(owners(first), share, minlength=len(texts)).astype(float)
+            rare = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(open_))[first], pa.int32()), pa.array(hashes[open_].view(np.int64)))
+            yield pa.record_batch([batch.column("doc_id"), pa.array(np.diff(first)), pa.array(score), rare], ["doc_id", "n_words", "score", "rare"])
+
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, n_words long, score double, rare array<long>")
+    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "scores")
+    counted = found.select("row", F.explode("rare").alias("word")).join(network.counts, "word", "left")
+    rest = counted.groupBy("row").agg(F.sum(F.log(F.coalesce("n", F.lit(UNSEEN)))).alias("rest"))
+    score = F.col("score") + F.coalesce("rest", F.lit(0.0))
+    mean = F.when(F.col("n_words") > 0, score / F.col("n_words"))
+    return found.join(rest, "row", "left").select("doc_id", "n_words", score.alias("log_likelihood"), mean.alias("per_word"))
 
 
 def pseudo_likelihoods(spark: SparkSession, root: str) -> DataFrame:
