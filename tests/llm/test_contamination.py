@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from zonalytics.llm import contamination
 from zonalytics.llm.contamination import benchmark_leaks, drop_leaking, find_leaks, ordered_overlap
 
 
@@ -39,6 +40,27 @@ def test_small_rows(spark):
     assert find_leaks(docs, items.limit(0)).count() == 0 == find_leaks(docs.limit(0), items).count()
 
 
+def test_long_items_leave_short_ones_alone(spark):
+    # Made up for the test: one long reading text, and a short item whose words lie scattered in a clean document.
+    short = "Which bird sings near the old mill in early spring? It is the small brown wren."
+    reading = " ".join(f"part{k}" for k in range(5000)) + ". The end."
+    scattered = " ".join(f"{word} {' '.join(f'x{k}y{j}' for j in range(150))}" for k, word in enumerate(short.split()))
+    docs = spark.createDataFrame([(1, scattered), (2, f"{scattered} {short}"), (3, f"{scattered} {reading}")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, short), (2, reading)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()) == [(2, 1), (3, 2)]
+    assert [r.doc_id for r in drop_leaking(docs, items).collect()] == [1]
+
+
+def test_scores_do_not_depend_on_how_items_are_split(spark, data_dir, monkeypatch):
+    root = str(data_dir / "sf0.001")
+    items = spark.read.parquet(f"{root}/benchmark.parquet").limit(6)
+    # Made up for the test: each item without its second and fifth word.
+    docs = items.selectExpr("item_id AS doc_id", "array_join(filter(split(text, ' '), (w, k) -> k NOT IN (1, 4)), ' ') AS text")
+    whole = {(r.doc_id, r.item_id): round(r.score, 9) for r in find_leaks(docs, items).collect()}
+    monkeypatch.setattr(contamination, "INDEX_BYTES", 300)
+    assert whole and {(r.doc_id, r.item_id): round(r.score, 9) for r in find_leaks(docs, items).collect()} == whole
+
+
 def test_finds_every_verbatim_item(spark, data_dir):
     root = str(data_dir / "sf0.01")
     docs, items = (spark.read.parquet(f"{root}/{t}.parquet").collect() for t in ("documents", "benchmark"))
