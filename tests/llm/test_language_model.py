@@ -42,3 +42,8 @@ def test_probabilities_of_all_words_add_up(spark, data_dir):
     # Made up for the test: words that no document holds.
     junk = spark.createDataFrame([(k, " ".join(f"zqx{k}v{j}" for j in range(100))) for k in range(20)], "doc_id long, text string")
     assert score_texts(junk, network).agg(F.max("per_word")).first()[0] < score_texts(docs, network).agg(F.avg("per_word")).first()[0] - 3
+
+
+def test_learns_every_word_of_a_text(spark):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("one two three four five six seven " * 50).alias("text")).coalesce(1)
+    assert score_texts(docs.limit(1), train_network(docs)).first().per_word > -0.5

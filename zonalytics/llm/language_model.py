@@ -3,7 +3,7 @@
 Every word is predicted from two words on each side, as if it were masked. The network adds up an embedding for
 each of the four places and predicts first the word's frequency class, then the word within
 the class, so that a prediction costs two short softmaxes. It learns in one pass over the
-whole corpus: each task masks a share of the words of its own documents, and the tasks' parameters are averaged
+whole corpus: each task predicts every word of its own documents, and the tasks' parameters are averaged
 by their number of words. A document's score is the sum of its words' log-probabilities.
 
 The vocabulary grows with the root of the corpus. Rarer words share slots: the network predicts the
@@ -32,8 +32,7 @@ KNOWN = 20
 COUNTED = 400
 UNSEEN = 0.5  # the count of a word that the corpus lacks
 DEPTH = 16
-BATCH = 4096
-MASKED = 7  # in training, every so many words one is masked and predicted
+BATCH = 16384
 RATE = 2.0
 MERGED_BYTES = 64 << 20
 CACHED = 1 << 16  # outputs worked on at a time, so that they stay in the cache
@@ -106,20 +105,16 @@ class Network:
         row[rare] = self.size * (self.size - 1) + slot
         return row, share, open_
 
-    def read(self, texts: Texts, number: np.ndarray, start: int = 0, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the words that are predicted, and the embedding rows of their neighbours.
-
-        These are every ``step``-th word from ``start`` on.
-        """
-        at = np.arange(start, len(number), step)
-        text = np.searchsorted(texts.first, at, side="right") if step > 1 else owners(texts.first) + 1
-        begin, end = texts.first[text - 1], texts.first[np.minimum(text, len(texts))]
+    def neighbours(self, texts: Texts, number: np.ndarray) -> np.ndarray:
+        """The embedding rows of each word's neighbours, given all words' numbers."""
+        at, text = np.arange(len(number)), owners(texts.first)
+        begin, end = texts.first[text], texts.first[text + 1]
         padded = np.concatenate([[self.edge] * 2, number, [self.edge] * 2]).astype(np.int32)
         around = np.empty((len(at), len(PLACES)), np.int32)
         for k, place in enumerate(PLACES):
             inside = at + place >= begin if place < 0 else at + place < end
             around[:, k] = np.where(inside, padded[at + place + 2], self.edge) + k * (self.edge + 1)
-        return number[at], around
+        return around
 
     def run(self, word: np.ndarray, around: np.ndarray, rate: float = 0.0) -> np.ndarray:
         """Log-probability of each word; with a ``rate`` also one step down the gradient."""
@@ -211,7 +206,8 @@ def train_network(docs: DataFrame, rate: float = RATE) -> Network:
         for batch in slices(batches):
             texts = Texts(batch.column("text"))
             texts.words()
-            word, around = network.read(texts, network.number(texts.word_hashes())[0], seen % MASKED, MASKED)
+            word = network.number(texts.word_hashes())[0]
+            around = network.neighbours(texts, word)
             order = np.random.default_rng(seen).permutation(len(word))
             for k in range(0, len(word), BATCH):
                 network.run(word[order[k : k + BATCH]], around[order[k : k + BATCH]], rate)
@@ -242,10 +238,10 @@ def score_texts(docs: DataFrame, network: Network) -> DataFrame:
             texts = Texts(batch.column("text"))
             texts.words()
             hashes, first = texts.word_hashes(), texts.first
-            number, share, open_ = network.number(hashes)
-            word, around = network.read(texts, number)
-            for k in range(0, len(word), 4 * BATCH):
-                share[k : k + 4 * BATCH] += network.run(word[k : k + 4 * BATCH], around[k : k + 4 * BATCH])
+            word, share, open_ = network.number(hashes)
+            around = network.neighbours(texts, word)
+            for k in range(0, len(word), BATCH):
+                share[k : k + BATCH] += network.run(word[k : k + BATCH], around[k : k + BATCH])
             score = np.bincount(owners(first), share, minlength=len(texts)).astype(float)
             rare = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(open_))[first], pa.int32()), pa.array(hashes[open_].view(np.int64)))
             yield pa.record_batch([batch.column("doc_id"), pa.array(np.diff(first)), pa.array(score), rare], ["doc_id", "n_words", "score", "rare"])
