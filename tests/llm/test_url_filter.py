@@ -2,7 +2,7 @@
 
 import re
 
-from zonalytics.llm.url_filter import RULES, judge_urls
+from zonalytics.llm.url_filter import RULES, apply_rules, judge_urls, split_urls, suffix_rates
 
 # Made up for the test: hosts, paths and broken urls.
 URLS = [
@@ -49,3 +49,10 @@ def test_trees_learn_a_pattern(spark):
     got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(good + bad + new, "page_id long, url string")).collect()}
     right = sum(got[p] == ("block" if p >= 2000 else "allow") for p, _ in new)
     assert right >= 36
+
+
+def test_every_suffix_is_counted_on_all_decided_urls(spark):
+    rules = [("block" if k % 2 else "allow", f"s{k}", "/") for k in range(20)]
+    urls = [(i, f"http://h{i}.s{i % 21}/") for i in range(21 * 1200)]
+    urls = apply_rules(split_urls(spark.createDataFrame(urls, "page_id long, url string")), rules)
+    assert {tuple(r) for r in suffix_rates(urls).collect()} == {(f"s{k}", (1201 if k % 2 else 1) / 1202) for k in range(20)}

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalytics.llm.arrays import Texts, owners, sums
+from zonalytics.llm.arrays import Texts, owners, stored, sums
 from zonalytics.sources.tables import read_table
 
 RULES = (
@@ -27,7 +27,6 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 MAX_LABELLED = 20_000
-MAX_SUFFIXES = 1000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -62,37 +61,45 @@ def _lexical(column: pa.Array) -> np.ndarray:
     return np.stack([size, digits, entropy, *number], axis=1).astype(float)
 
 
-def with_features(urls: DataFrame, suffix_rates: dict[str, float]) -> DataFrame:
-    """Adds the vector ``features``; ``suffix_rates`` maps a host's last label to its blocked share."""
+def suffix_rates(urls: DataFrame) -> DataFrame:
+    """For each last label of a host, the blocked share of all urls that rules decide."""
+    decided = urls.where("verdict is not null").groupBy(F.substring_index("host", ".", -1).alias("_suffix"))
+    return decided.agg(((F.count_if(F.col("verdict") == "block") + 1) / (F.count("*") + 2)).alias("_rate"))
+
+
+def with_features(urls: DataFrame, rates: DataFrame) -> DataFrame:
+    """Adds the vector ``features``; suffixes that ``rates`` lacks count as half blocked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hosts = batch.column("host").to_pylist()
-            rates = np.array([suffix_rates.get(h.rpartition(".")[2], 0.5) for h in hosts]).reshape(-1, 1)
+            rates = np.asarray(batch.column("_rate")).reshape(-1, 1)
             labels = np.array([[len(h), h.count("."), h.startswith("www.")] for h in hosts], float).reshape(-1, 3)
             found = np.hstack([_lexical(batch.column("url")), labels, rates])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(found), pa.list_(pa.float64()))], [*batch.schema.names, "features"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(list(found), pa.list_(pa.float64()))], [*batch.schema.names[:-1], "features"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema)
-    return urls.mapInArrow(run, f"{schema}, features array<double>").withColumn("features", array_to_vector("features"))
+    rated = urls.withColumn("_suffix", F.substring_index("host", ".", -1)).join(F.broadcast(rates), "_suffix", "left")
+    rated = rated.select(*urls.columns, F.coalesce("_rate", F.lit(0.5)).alias("_rate"))
+    return rated.mapInArrow(run, f"{schema}, features array<double>").withColumn("features", array_to_vector("features"))
 
 
 def judge_urls(pages: DataFrame, rules=RULES, most: int = MAX_LABELLED) -> DataFrame:
     """Host, path, rule and verdict (allow or block) of every page's url.
 
     The classifier learns from at most ``most`` urls that rules decide, those with the lowest
-    url hashes. If they show one verdict only, or none, urls without a rule are allowed.
+    url hashes. If these show one verdict only, or none, urls without a rule are allowed. How often
+    a suffix is blocked is counted on all urls that rules decide.
     """
     urls = apply_rules(split_urls(pages.select(F.col("page_id").cast("long").alias("page_id"), "url")), rules)
     labelled = urls.where("verdict is not null").orderBy(F.xxhash64("url"), "page_id").limit(most).withColumn("label", (F.col("verdict") == "block").cast("double"))
-    rates = labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(F.sum("label").alias("n"), F.count("*").alias("of"))
-    found = rates.orderBy(F.desc("of"), "suffix").limit(MAX_SUFFIXES).collect()
+    blocked, of = labelled.agg(F.sum("label"), F.count("*")).first()
     undecided = F.lit("allow")
     columns = ["page_id", "host", "path", "rule"]
-    if 0 < sum(r.n for r in found) < sum(r.of for r in found):
-        suffixes = {r.suffix: (r.n + 1) / (r.of + 2) for r in found}
-        model = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=7).fit(with_features(labelled, suffixes).select("label", "features"))
-        urls = model.transform(with_features(urls, suffixes))
+    if of and 0 < blocked < of:
+        rates = stored(suffix_rates(urls), "suffix_rates")
+        model = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=7).fit(with_features(labelled, rates).select("label", "features"))
+        urls = model.transform(with_features(urls, rates))
         undecided = F.when(F.col("prediction") == 1, "block").otherwise("allow")
     return urls.select(*columns, F.coalesce("verdict", undecided).alias("verdict"))
 
