@@ -44,8 +44,8 @@ def _plain(texts):
             continue
         a_ends, b_ends = np.cumsum([len(pair.a_bytes[k]) for k in a]), np.cumsum([len(pair.b_bytes[k]) for k in b])
         cuts = np.intersect1d(a_ends, b_ends)
-        a_of, b_of = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
-        groups.append([([k for k, g in zip(a, a_of) if g == x], [k for k, g in zip(b, b_of) if g == x]) for x in range(len(cuts))])
+        parts = [np.split(ids, np.searchsorted(ends, cuts[:-1], side="right")) for ids, ends in ((a, a_ends), (b, b_ends))]
+        groups.append([(x.tolist(), y.tolist()) for x, y in zip(*parts)])
     links = [Counter((a, b) for x, y in group for a in x for b in y) for group in groups]
     count = Counter(pair for found in links for pair in found)
     best = {}
