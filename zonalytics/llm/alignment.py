@@ -37,7 +37,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LONG_GAP = re.compile(r"\s{4096}")
 #: Bytes after which a document's next stretch may begin.
 STRETCH = 512
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 1 << 18
 #: What a step ends: the token of the first tokenizer, of the second, or both.
 FIRST, SECOND, BOTH = 1, 2, 3
 TOKENS = "doc_id long, a_ids array<int>, b_ids array<int>, steps array<tinyint>"
