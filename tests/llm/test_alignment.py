@@ -73,12 +73,22 @@ def test_equals_plain_version(spark, small_root):
     texts = ODD_TEXTS + [row["text"] for row in spark.read.parquet(f"{small_root}/documents.parquet").select("text").limit(60).collect()]
     rows = [(k if k else None, text, "clash", 5) for k, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, a_ids string, n int").repartition(3)
-    got = alignment.describe_links(alignment.align(docs, FOLDER), chunk_tokens=3000).collect()
+    got = alignment.describe_links(docs, FOLDER).collect()
     got = {row["doc_id"] or 0: tuple(row)[1:] for row in got}
     assert [got[k] for k in range(len(texts))] == _plain(texts)
 
 
+@pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
+def test_tokens_of_each_document(spark):
+    docs = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string").coalesce(1)
+    pair = alignment.Pair(FOLDER)
+    for row in alignment.align(docs, FOLDER).collect():
+        whole = (" " + (ODD_TEXTS[row["doc_id"]] or "")).encode() if row["a_ids"] else b""
+        assert b"".join(pair.a_bytes[k] for k in row["a_ids"]) == b"".join(pair.b_bytes[k] for k in row["b_ids"]) == whole
+        assert sum(k & 1 for k in row["steps"]) == len(row["a_ids"]) and sum(k >> 1 for k in row["steps"]) == len(row["b_ids"])
+
+
 @pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert alignment.describe_links(alignment.align(docs, FOLDER)).count() == 0
+    assert alignment.describe_links(docs, FOLDER).count() == 0

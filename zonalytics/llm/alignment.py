@@ -37,7 +37,6 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LONG_GAP = re.compile(r"\s{4096}")
 #: Bytes after which a document's next stretch may begin.
 STRETCH = 512
-CHUNK_TOKENS = 1 << 18
 #: What a step ends: the token of the first tokenizer, of the second, or both.
 FIRST, SECOND, BOTH = 1, 2, 3
 TOKENS = "doc_id long, a_ids array<int>, b_ids array<int>, steps array<tinyint>"
@@ -128,30 +127,32 @@ def merge_steps(a_ends: np.ndarray, b_ends: np.ndarray, stretch: int = STRETCH)
     return steps[steps > 0]
 
 
+def aligned(batches: Iterator[pa.RecordBatch], tokenizer_dir: str) -> Iterator[pa.RecordBatch]:
+    """What ``align`` returns, for each slice of some Arrow batches."""
+    pair = tokenizer_pair(tokenizer_dir)
+    for batch in slices(batches, rows=5000):
+        both = pair.encode(batch.column("text").to_pylist())
+        ids = [np.fromiter((k for x in lists for k in x), np.int32, sum(map(len, lists))) for lists in both]
+        ends = [np.cumsum(lengths[x]) for lengths, x in zip((pair.a_lengths, pair.b_lengths), ids)]
+        firsts = [np.cumsum([0, *map(len, lists)]) for lists in both]
+        steps = merge_steps(*ends)
+        # A document's steps follow those that end the last token of the one before.
+        taken = np.append(0, np.flatnonzero(steps & FIRST) + 1)[firsts[0]]
+        lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(x)) for at, x in ((firsts[0], ids[0]), (firsts[1], ids[1]), (taken, steps))]
+        yield pa.record_batch([batch.column("doc_id"), *lists], ["doc_id", "a_ids", "b_ids", "steps"])
+
+
 def align(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """Each document's token ids by both tokenizers, and the steps that align them.
 
     At step ``k`` the current tokens of both overlap; the entry says which of them end there (1
-    the first tokenizer's, 2 the second's, 3 both, a cut). The empty space that the second one
-    puts before each text belongs to the text of both. Null and empty texts have no tokens, nor
-    have texts that the second tokenizer can't give back byte for byte. Repeated rows and rows
+    the first tokenizer's, 2 the second's, 3 both, a cut). The space that the second one puts
+    before each text belongs to the text of both. Null and empty texts have no tokens, nor have
+    texts that the second tokenizer can't give back byte for byte. Repeated rows and rows
     without an id each get a row; other columns are ignored.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = tokenizer_pair(tokenizer_dir)
-        for batch in slices(batches, rows=5000):
-            both = pair.encode(batch.column("text").to_pylist())
-            ids = [np.fromiter((k for x in lists for k in x), np.int32, sum(map(len, lists))) for lists in both]
-            ends = [np.cumsum(lengths[x]) for lengths, x in zip((pair.a_lengths, pair.b_lengths), ids)]
-            firsts = [np.cumsum([0, *map(len, lists)]) for lists in both]
-            steps = merge_steps(*ends)
-            # A document's steps follow those that end the last token of the one before.
-            taken = np.append(0, np.flatnonzero(steps & FIRST) + 1)[firsts[0]]
-            lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(x)) for at, x in ((firsts[0], ids[0]), (firsts[1], ids[1]), (taken, steps))]
-            yield pa.record_batch([batch.column("doc_id"), *lists], ["doc_id", "a_ids", "b_ids", "steps"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, TOKENS)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.mapInArrow(lambda batches: aligned(batches, tokenizer_dir), TOKENS)
 
 
 def _sizes(ends: np.ndarray) -> np.ndarray:
@@ -219,21 +220,10 @@ def group_texts(a_ids: np.ndarray, b_ids: np.ndarray, steps: np.ndarray, decimal
     return text, ends[a_ends + b_ends - 1]
 
 
-def _token_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Arrow batches cut to about ``size`` steps; a longer document stands alone."""
-    for batch in batches:
-        ends, start = np.cumsum(np.asarray(batch.column("steps").value_lengths())), 0
-        while start < len(ends):
-            before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
-            yield batch.slice(start, stop - start)
-            start = stop
-
-
-def describe_links(aligned: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
-    """What the links of each aligned document say, and how usual they are in the whole corpus.
+def describe_links(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
+    """What the links of each document say, and how usual they are in the whole corpus.
 
-    For each row of ``align``: ``n_a`` and ``n_b`` tokens, ``n_groups`` between cuts, ``n_links``
+    For each row of ``align``, whose rows are used as they arise: ``n_a`` and ``n_b`` tokens, ``n_groups`` between cuts, ``n_links``
     (all pairs of tokens in one group), ``n_best`` (links between an id and the one that most
     documents link it to, ties included), ``count_sum`` (over links, the number of documents that
     link these ids) and ``groups_sha256``, a hash of the groups' ids as text. Documents without
@@ -246,7 +236,7 @@ def describe_links(aligned: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> Data
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press, decimals, chunk = zstandard.ZstdCompressor(level=1), None, TaskContext.get().partitionId() << 32
-        for batch in _token_slices(batches, chunk_tokens):
+        for batch in aligned(batches, tokenizer_dir):
             lists = [batch.column(name) for name in ("a_ids", "b_ids", "steps")]
             a_ids, b_ids, steps = (np.asarray(x.flatten()) for x in lists)
             n_a, n_b, n_steps = (np.asarray(x.value_lengths()).astype(np.int64) for x in lists)
@@ -279,7 +269,8 @@ def describe_links(aligned: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> Data
             chunk += 1
 
     names = [field.split()[0] for field in chunk_schema.split(", ")]
-    chunks = stored(aligned.mapInArrow(gather, chunk_schema), "link_chunks")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    chunks = stored(texts.mapInArrow(gather, chunk_schema), "link_chunks")
     counts = chunks.select(F.explode(F.arrays_zip("a", "b", "n_docs")).alias("x")).groupBy("x.a", "x.b").agg(F.sum("x.n_docs").alias("n"))
     counts = stored(counts, "link_counts")
     # One row for each token id of the first vocabulary.
@@ -313,5 +304,4 @@ def describe_links(aligned: DataFrame, chunk_tokens: int = CHUNK_TOKENS) -> Data
 
 def tokenizer_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Align every document's tokens and describe its links."""
-    aligned = align(read_table(spark, root, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    return describe_links(stored(aligned, "aligned_tokens"))
+    return describe_links(read_table(spark, root, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
