@@ -24,7 +24,7 @@ def plain(rows, percent=90):
     for i, x in enumerate(sets):
         for j in range(i):
             y = sets[j]
-            if x and 9 * len(x) <= 10 * len(y) <= 12 * len(x) and 100 * len(x & y) >= percent * len(x | y):
+            if x and percent * len(x) <= 100 * len(y) and percent * len(y) <= 100 * len(x) and 100 * len(x & y) >= percent * len(x | y):
                 group[top(i)] = top(j)
     least = {}
     for k, (doc_id, _) in enumerate(rows):
