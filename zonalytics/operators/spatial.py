@@ -181,3 +181,24 @@ def locate_points_in_groups(
     member_test = in_region_sql(f"`{x}`", f"`{y}`", "mb.edges")
     test = f"exists(members, mb -> mb.inside OR {member_test})"
     return joined.where(F.col("inside") | F.expr(test)).drop("_bx", "_by", "bx", "by", "inside", "members")
+
+
+def regions_of_points(
+    points: DataFrame, index: DataFrame, id_col: str, x: str, y: str, cell: float = DEFAULT_CELL, out: str = "regions"
+) -> DataFrame:
+    """All points, each with the array ``out`` of the regions that contain it (border included).
+
+    The regions of a cell travel together, so every point keeps its one row, and points without
+    a position or region get an empty array.
+    """
+    c = float(cell)
+    members = materialize(index.groupBy("bx", "by").agg(F.collect_list(F.struct(F.col(id_col).alias("id"), "inside", "edges")).alias("members")))
+    size = members.agg(F.sum(F.aggregate("members", F.lit(_ROW_BYTES), lambda n, m: n + _ROW_BYTES + _EDGE_BYTES * F.coalesce(F.size(m["edges"]), F.lit(0))))).first()[0]
+    members = F.broadcast(members) if (size or 0) <= BROADCAST_LIMIT_BYTES else members
+    # Cells that no region has keep points without a position from gathering in one task.
+    nowhere = -F.pmod(F.xxhash64(*points.columns), F.lit(2**40)) - 2**40
+    placed = points.withColumns({"bx": F.when(usable(x) & usable(y), F.floor(F.col(x) / c)).otherwise(nowhere), "by": F.when(usable(y), F.floor(F.col(y) / c)).otherwise(0)})
+    test = f"mb.inside OR {in_region_sql(f'`{x}`', f'`{y}`', 'mb.edges')}"
+    found = F.expr(f"transform(filter(members, mb -> {test}), mb -> mb.id)")
+    joined = placed.join(members, ["bx", "by"], "left").withColumn(out, F.coalesce(found, F.array().cast(f"array<{index.schema[id_col].dataType.simpleString()}>")))
+    return joined.drop("bx", "by", "members")
