@@ -14,6 +14,7 @@ SQL_JOBS = [
     (inc.weekly_zone_counts, inc.WEEKLY_ZONE_COUNTS_SQL),
     (inc.point_in_zone, inc.POINT_IN_ZONE_SQL),
     (inc.yearly_counts, inc.YEARLY_COUNTS_SQL),
+    (inc.theft_incidents, inc.THEFT_INCIDENTS_SQL),
     (inc.coordinate_audit, inc.COORDINATE_AUDIT_SQL),
     (inc.uninformative_columns, inc.UNINFORMATIVE_COLUMNS_SQL),
     (inc.null_counts, inc.NULL_COUNTS_SQL),

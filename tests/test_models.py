@@ -187,3 +187,12 @@ def test_capture_is_the_same_for_a_file_and_a_folder(spark, small_root, tmp_path
         spark.read.parquet(f"{small_root}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
     file, folder = (sorted(map(str, stream_score_capture(spark, root).drop("prediction").collect())) for root in (small_root, str(tmp_path)))
     assert file and file == folder
+
+
+def test_failed_gate_raises_unless_the_row_is_asked_for(spark, small_root, tmp_path):
+    own = str(tmp_path / "registry")
+    with pytest.raises(registry.GateFailedError):
+        registry.train_and_register(spark, small_root, threshold=2.0, registry_path=own)
+    row = registry.train_and_register(spark, small_root, threshold=2.0, registry_path=own, fail_on_gate=False).first()
+    assert (row.passed, row.status, row.group_name) == (False, None, "theft-count-aaa")
+    assert not (tmp_path / "registry").exists()

@@ -36,6 +36,8 @@ from zonalytics.sources.tables import read_table, read_thefts, write_delimited,
 # Valid coordinate ranges of the city (inclusive) used by the coordinate audit.
 AUDIT_LAT_RANGE = (6.15, 6.38)
 AUDIT_LON_RANGE = (-76.0, -75.4)
+# What the records of one incident share: time, place and victim.
+INCIDENT_COLUMNS = ["fecha_hecho", "latitud", "longitud", "sexo", "edad", "estado_civil"]
 # Cell width, degrees, of the incident density map.
 DENSITY_CELL = 0.01
 
@@ -284,6 +286,28 @@ GROUP BY ALL
 # --------------------------------------------------------------------------- profiling
 
 
+def theft_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """One row per incident with its stolen goods, from one row per good.
+
+    Rows that are equal in all columns count once. Records with the same time, place and victim
+    (sex, age and marital status) are one incident; missing values equal each other.
+    """
+    places = {c: F.when(~F.isnan(c), F.col(c)) for c in ("latitud", "longitud")}
+    records = read_thefts(spark, root).withColumns(places).distinct()
+    goods = F.array_sort(F.collect_set("bien")).alias("goods")
+    return records.groupBy(*INCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("n_goods"), goods)
+
+
+THEFT_INCIDENTS_SQL = """
+WITH records AS (
+  SELECT DISTINCT * REPLACE (CASE WHEN NOT isnan(latitud) THEN latitud END AS latitud, CASE WHEN NOT isnan(longitud) THEN longitud END AS longitud) FROM thefts
+)
+SELECT fecha_hecho, latitud, longitud, sexo, edad, estado_civil, count(*) AS n_goods,
+       coalesce(list_sort(list_distinct(list(bien))), []) AS goods
+FROM records GROUP BY ALL
+"""
+
+
 def yearly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Incident rows per calendar year of the event time, whole extract."""
     return read_thefts(spark, root).groupBy(calendar_year("fecha_hecho").alias("anio")).agg(

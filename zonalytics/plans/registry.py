@@ -215,6 +215,11 @@ def train_and_register(
     return run.select("group_name", "version", "r2", "mse", "passed", "status")
 
 
+def model_build_report(spark: SparkSession, root: str) -> DataFrame:
+    """The model build's row, also when its model fails the gate and is not registered."""
+    return train_and_register(spark, root, fail_on_gate=False)
+
+
 def batch_score(spark: SparkSession, root: str, model_path: str | None = None, registry_path: str | None = None) -> DataFrame:
     """Loads the saved model and predicts every model row.
 
