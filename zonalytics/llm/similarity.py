@@ -244,16 +244,13 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     placed = placed.withColumns({"a": F.greatest("id", "lead"), "b": F.least("id", "lead")}).join(known, ["a", "b"], "left").drop("a", "b")
     itself = F.col("id") == F.col("lead")
     placed = placed.withColumns({"overlap": F.when(itself, F.col("n")).otherwise(F.col("overlap")), "exact": itself | F.coalesce("exact", F.lit(False))})
-    earlier = F.slice("prefix", F.lit(1), F.col("at")).alias("earlier")
-    placed = stored(placed.join(sets.select("id", _folded("sketch").alias("sketch"), "prefix"), "id").select(*placed.columns, "sketch", earlier), "open_lists")
+    placed = stored(placed.join(sets.select("id", _folded("sketch").alias("sketch")), "id").select(*placed.columns, "sketch"), "open_lists")
     x, y = placed.where("component != main").alias("x"), placed.alias("y")
     rest = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
     for one, other in ("xy", "yx"):
         relation = F.col(f"{one}.overlap") + F.col(f"{other}.n") - F.col(f"{other}.overlap")
         rest = F.least(rest, F.when((F.col("x.lead") == F.col("y.lead")) & F.col(f"{other}.exact"), relation))
     apart = (F.col("x.component") != F.col("y.component")) & _enough(rest, F.col("x.n"), F.col("y.n"), percent)
-    # Two sets meet in the list of the first shingle that they share, and in no later one.
-    apart = apart & ~F.arrays_overlap("x.earlier", "y.earlier")
     apart = apart & _enough(_most("x.sketch", "y.sketch", "x.n", "y.n", FOLDED), F.col("x.n"), F.col("y.n"), percent)
     opened = x.join(y, (F.col("x.token") == F.col("y.token")) & apart)
     opened = opened.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct().join(known.select("a", "b"), ["a", "b"], "left_anti")

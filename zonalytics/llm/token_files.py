@@ -32,7 +32,9 @@ CHUNK_IDS = 1 << 19
 PART_BYTES = 24 << 20
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
-WORDS_KEPT = 800_000
+#: Memory for pieces that an encoder has met, and what a piece takes besides its text and ids.
+KEPT_BYTES = 64 << 20
+PIECE_BYTES = 220
 #: How byte-level vocabularies write a space.
 SPACE = "\u0120"
 CHUNKS = "part int, chunk int, offset long, n_ids long, doc_ids array<long>, n_tokens array<long>, planes array<binary>"
@@ -41,7 +43,9 @@ CUT = re.compile(r"(?<=\S)[ ](?=\S)")
 
 
 class Encoder:
-    """Encodes texts piece by piece, with a bounded memory of the pieces met before.
+    """Encodes texts piece by piece, with a bounded memory of the pieces met first.
+
+    Usual pieces are met early, so that later ones needn't displace them.
 
     Byte-level BPE never joins characters across a lone space, so the pieces between lone
     spaces can be encoded apart and their ids joined; the ids equal those of the whole text.
@@ -53,6 +57,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.free = KEPT_BYTES
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[k for token, k in vocabulary.items() if token.startswith(SPACE)]] = True
@@ -62,13 +67,18 @@ class Encoder:
         if not text:
             return b""
         head, *rest = text.split(" ")
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
         new = list(set(rest).difference(self.known))
         if head and not head[-1].isspace() and all(x and not x[0].isspace() and not x[-1].isspace() for x in new):
             if new:
                 self._learn(new)
-            return self._one(head) + b"".join(map(self.known.__getitem__, rest))
+            code = self._one(head) + b"".join(map(self.known.__getitem__, rest))
+            size = sum(len(x) + len(self.known[x]) + PIECE_BYTES for x in new)
+            if size <= self.free:
+                self.free -= size
+            else:
+                for x in new:
+                    del self.known[x]
+            return code
         # Other white space touches a space here: only lone spaces part the pieces.
         return b"".join([self._one(" " * (k > 0) + x) for k, x in enumerate(CUT.split(text))])
 
