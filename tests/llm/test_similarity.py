@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from zonalytics.llm.similarity import connected, near_copies, similar_groups
+from zonalytics.llm.similarity import connected, keep_first, near_copies, similar_groups
 
 
 def plain(rows, percent=90):
@@ -69,3 +69,21 @@ def test_whole_table_and_empty_table(spark, data_dir):
     assert got.count() == docs.count()
     assert sorted(tuple(r) for r in got.where("doc_id is not null").collect()) == plain(rows)
     assert similar_groups(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Repeated and missing ids don't hide copies or cost clean texts; long texts are compared whole."""
+    rng = random.Random(3)
+    long = rng.choices([f"w{i}" for i in range(5000)], k=60_000)
+    other = [*long[:30_000], *rng.choices([f"v{i}" for i in range(5000)], k=30_000)]
+    rows = [
+        (9, " ".join(long)), (4, " ".join(long + ["end"])), (5, " ".join(other)),
+        (7, "the same row twice over here"), (7, "the same row twice over here"), (7, "another clean text with this id"),
+        (None, "the same row twice over here"), (None, "a clean text without any id"), (8, None), (8, None), (6, ""),
+    ]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, lang string").repartition(3)
+    got = keep_first(docs)
+    assert got.columns == docs.columns
+    kept = [r.text for r in got.collect()]
+    want = [" ".join(long + ["end"]), " ".join(other), "the same row twice over here", "another clean text with this id", "a clean text without any id", None, None, ""]
+    assert sorted(map(str, kept)) == sorted(map(str, want))

@@ -268,16 +268,18 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
 def keep_first(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """One document of each group, the one with the smallest id, with all its columns.
 
-    Documents without words or without an id are all kept, but for repeated rows of one id,
-    of which the one with the smallest text hash stays.
+    Rows whose id is missing or repeated are told apart by rows, and come after all others: of
+    identical rows one stays, and different texts under one id are judged each on its own.
+    Documents without words are all kept.
     """
-    groups = similar_groups(docs, size, percent)
-    gone = groups.where("component_id < doc_id").select(F.col("doc_id").alias("_id")).distinct()
-    repeated = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_n"), F.min(F.xxhash64("text")).alias("_hash")).where("_n > 1 and _id is not null")
-    gone = stored(gone.withColumn("_hash", F.lit(None).cast("long")).unionByName(repeated.join(gone, "_id", "left_anti").drop("_n")), "dropped")
-    drop = (docs["doc_id"] == F.col("_id")) & (F.col("_hash").isNull() | (F.col("_hash") != F.xxhash64(docs["text"])))
-    left = docs.join(gone, drop, "left_anti")
-    return left
+    shared = stored(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("_id")), "shared_ids")
+    same = docs["doc_id"].eqNullSafe(F.col("_id"))
+    free = (docs.agg(F.max("doc_id")).first()[0] or 0) + 1
+    numbered = stored(docs.join(shared, same, "left_semi").withColumn("_key", F.monotonically_increasing_id() + free), "rows_without_own_id")
+    keyed = docs.join(shared, same, "left_anti").withColumn("_key", F.col("doc_id").cast("long")).unionByName(numbered)
+    groups = similar_groups(keyed.select(F.col("_key").alias("doc_id"), "text"), size, percent)
+    gone = stored(groups.where("component_id < doc_id").select(F.col("doc_id").alias("_key")), "dropped")
+    return keyed.join(gone, "_key", "left_anti").select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
