@@ -22,8 +22,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id.
 
-    Two documents are near copies from 80 % of common five-word shingles on. Documents without
-    an id are kept; of rows that repeat a kept id, the one with the smallest text hash stays.
+    Two documents are near copies from 80 % of common five-word shingles on. Rows without an id of
+    their own are judged by their texts and come after all others.
     """
     return similarity.keep_first(docs, size=5, percent=80)
 
