@@ -3,7 +3,8 @@
 Many small voters each look for one word, or for words with one beginning. A generative model
 of their votes estimates how often each voter fires on toxic and on clean texts, and how
 strongly voters fire together for other reasons than toxicity; correlated voters share their
-weight. The posterior labels then train a linear classifier, which scores every text.
+weight. Labels only choose the voters; their accuracy is learned from unlabelled texts too. The
+posterior labels then train a linear classifier, which scores every text.
 """
 
 from __future__ import annotations
@@ -21,9 +22,8 @@ from zonalytics.llm.linear import fit_calibration, fit_logistic, labelled_sample
 from zonalytics.sources.tables import read_table
 
 MAX_LABELLED = 6000
+MAX_UNLABELLED = 6000
 PREFIXES = (4, 5, 6, 7, 8)
-MAX_VOTERS = 400
-MAX_FEATURES = 5000
 MIN_SURPRISE = 12.0
 MIN_PRECISION = 0.6
 CORRELATED = 0.4
@@ -66,8 +66,22 @@ def fit_votes(votes: np.ndarray, prior: float, steps: int = 50) -> tuple[np.ndar
     return posterior, rates, evidence
 
 
+def _distinct_votes(cue: np.ndarray, row: np.ndarray, size: int, n: int) -> np.ndarray:
+    """Votes of ``size`` cues on ``n`` texts, one column for all cues that fire on the same texts.
+
+    Such cues, like a word and its own beginnings, are copies of one vote.
+    """
+    marks = np.random.default_rng(0).integers(0, 2**63, n, dtype=np.uint64)
+    sums = np.zeros(size, np.uint64)
+    np.add.at(sums, cue, marks[row])
+    _, first, voter = np.unique(sums, return_index=True, return_inverse=True)
+    votes = np.zeros((n, len(first)), np.float32)
+    votes[row, voter[cue]] = 1
+    return votes
+
+
 def _entropy_part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    return seen * np.log(np.maximum(seen, 1e-9) / expected)
+    return seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,25 +94,28 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels.append(np.asarray(batch.column("label")))
         n += batch.num_rows
     model, y = None, np.concatenate(labels) if labels else np.zeros(0)
-    if 0 < y.sum() < len(y):
-        names, cue, support = np.unique(np.concatenate(cues), return_inverse=True, return_counts=True)
+    known = ~np.isnan(y)
+    if 0 < y[known].sum() < known.sum():
+        names, cue = np.unique(np.concatenate(cues), return_inverse=True)
         row = np.concatenate(rows)
-        toxic = np.bincount(cue, y[row], minlength=len(names))
+        told = known[row]
+        support = np.bincount(cue[told], minlength=len(names))
+        toxic = np.bincount(cue[told], y[row[told]], minlength=len(names))
         clean = support - toxic
-        rate = y.mean()
+        rate = y[known].mean()
         # Twice the log-likelihood ratio of a cue's own toxic share against the overall share.
         surprise = 2 * (_entropy_part(toxic, support * rate) + _entropy_part(clean, support * (1 - rate)))
-        found = np.flatnonzero(surprise >= MIN_SURPRISE)
-        found = found[np.argsort(-surprise[found], kind="stable")]
-        chosen = found[toxic[found] >= MIN_PRECISION * support[found]][:MAX_VOTERS]
+        strong = np.flatnonzero(surprise >= MIN_SURPRISE)
+        chosen = strong[toxic[strong] >= MIN_PRECISION * support[strong]]
         column = np.full(len(names), -1)
         column[chosen] = np.arange(len(chosen))
-        votes = np.zeros((len(y), len(chosen)), np.float32)
         fired = column[cue] >= 0
-        votes[row[fired], column[cue[fired]]] = 1
-        posterior, _, _ = fit_votes(votes, float(np.clip(y.mean(), 0.01, 0.5))) if len(chosen) else (y, None, None)
+        if len(chosen):
+            votes = _distinct_votes(column[cue[fired]], row[fired], len(chosen), len(y))
+            posterior, _, _ = fit_votes(votes, float(np.clip(rate, 0.01, 0.5)))
+        else:
+            posterior = np.where(known, y, rate)
 
-        strong = found[:MAX_FEATURES]
         column[:] = -1
         column[strong] = np.arange(len(strong))
         used = column[cue] >= 0
@@ -107,18 +124,23 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, values = column[cue[used]][order], np.ones(len(order))
         weights, bias = fit_logistic(np.concatenate([[0], np.cumsum(count)]), features, values, posterior, len(strong), penalty=1e-3, rate=0.03)
         scores = np.bincount(np.repeat(np.arange(len(y)), count), weights[features], minlength=len(y)) + bias
-        slope, shift = fit_calibration(scores, y)
+        slope, shift = fit_calibration(scores[known], y[known])
         model = names[strong], slope * weights, slope * bias + shift
     yield pa.record_batch({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED):
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED, unlabelled: int = MAX_UNLABELLED):
     """The classifier, or None if the labels don't show both classes.
 
-    It learns from at most ``most`` labelled rows, in a single task. Their labels choose the
-    voters and calibrate the scores; the classifier itself is trained on posterior labels.
+    It learns in a single task from at most ``most`` labelled documents, whose labels choose the
+    voters and calibrate the scores, and from ``unlabelled`` further ones of ``docs``, which
+    only the voters judge. Both are those with the lowest id hashes.
     """
-    fitted = labelled_sample(docs, labels, "toxic", most).repartition(1).mapInArrow(_fit, "model binary").collect()
+    told = labelled_sample(docs, labels, "toxic", most)
+    ids = docs.select(F.col("doc_id").alias("_id")).join(labels.select(F.col("doc_id").alias("_id")), "_id", "left_anti").dropna().distinct()
+    untold = labelled_sample(docs, ids.select(F.col("_id").alias("doc_id"), F.lit(0).alias("toxic")), "toxic", unlabelled)
+    rows = told.unionByName(untold.withColumn("label", F.lit(float("nan"))))
+    fitted = rows.repartition(1).mapInArrow(_fit, "model binary").collect()
     return pickle.loads(fitted[0][0]) if fitted else None
 
 
@@ -152,5 +174,6 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score and prediction of every document; one fold of labels stays unseen."""
     docs = read_table(spark, root, "documents")
     labels = read_table(spark, root, "labels")
-    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~in_held_fold(labels["doc_id"]))))
+    seen = docs.where(~in_held_fold(docs["doc_id"]))
+    scored = score_toxicity(docs, fit_toxicity(seen, labels.where(~in_held_fold(labels["doc_id"]))))
     return scored.select("doc_id", in_held_fold(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_AT).cast("int").alias("predicted"))
