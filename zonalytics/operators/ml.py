@@ -13,7 +13,8 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -160,3 +161,16 @@ def with_vector(df: DataFrame, features: str = "features", out: str = "fv") -> D
 
 def assembler(cols: list[str], out: str = "fv") -> VectorAssembler:
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep")
+
+
+def first_rounds(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+    """The boosted model after its first ``rounds`` trees, without another fit."""
+    sc = SparkSession.getActiveSession().sparkContext
+    regression = sc._jvm.org.apache.spark.ml.regression
+    trees = sc._gateway.new_array(regression.DecisionTreeRegressionModel, rounds)
+    weights = sc._gateway.new_array(sc._jvm.double, rounds)
+    grown, given = model._java_obj.trees(), model.treeWeights
+    for i in range(rounds):
+        trees[i], weights[i] = grown[i], float(given[i])
+    cut = GBTRegressionModel(regression.GBTRegressionModel(model.uid, trees, weights))
+    return cut.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(model.getPredictionCol())

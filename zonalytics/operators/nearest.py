@@ -31,6 +31,16 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius:
     return F.lit(2 * radius) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
+def ranked_pairs(pairs: DataFrame, k: int, query_id: str, group: str, tie_cols: list[str]) -> DataFrame:
+    """The ``k`` nearest pairs of each (query_id, group), ranked by distance_m and the tie columns.
+
+    With no other window function beside the row number, Spark keeps only the first ``k``
+    pairs of a group in each task before it shuffles them.
+    """
+    order = Window.partitionBy(query_id, group).orderBy("distance_m", *tie_cols)
+    return pairs.select(query_id, group, *tie_cols, "distance_m", F.row_number().over(order).alias("rank")).where(F.col("rank") <= k)
+
+
 def k_nearest(
     queries: DataFrame,
     candidates: DataFrame,
@@ -77,25 +87,15 @@ def k_nearest(
         )
         if not last:
             pairs = pairs.where(F.col("distance_m") <= r)
-        w = Window.partitionBy(query_id, group)
-        ranked = pairs.select(
-            query_id,
-            group,
-            *tie_cols,
-            "distance_m",
-            F.count(F.lit(1)).over(w).alias("_found"),
-            F.row_number().over(w.orderBy("distance_m", *tie_cols)).alias("rank"),
-        ).where(F.col("rank") <= k)
-        if not last:
-            ranked = ranked.where(F.col("_found") >= k)
-        ranked = ranked.drop("_found")
-        ranked = materialize(ranked)
-        settled.append(ranked)
-        if not last:
-            done = ranked.select(query_id, group).distinct()
-            pending = materialize(pending.join(done, [query_id, group], "left_anti"))
-            if pending.isEmpty():
-                break
+        ranked = materialize(ranked_pairs(pairs, k, query_id, group, tie_cols))
+        if last:
+            settled.append(ranked)
+            break
+        done = ranked.where(F.col("rank") == k).select(query_id, group)
+        settled.append(ranked.join(done, [query_id, group], "left_semi"))
+        pending = materialize(pending.join(done, [query_id, group], "left_anti"))
+        if pending.isEmpty():
+            break
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)

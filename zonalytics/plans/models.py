@@ -11,18 +11,18 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
     RandomForestRegressor,
 )
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonalytics.operators.forest_search import search_forests
 from zonalytics.operators.ml import (
     content_hash,
+    first_rounds,
     least_squares,
     linear_prediction,
     regression_metrics_of,
@@ -259,8 +259,8 @@ def early_stopping_fit(train: DataFrame, validation: DataFrame, max_rounds: int
 
     Rounds are grown in doubling budgets (20, 40, 80, ... up to ``max_rounds``): each
     budget is fitted, its validation error read after every round, and the search ends
-    at the first run of ``patience`` non-improving rounds. The rounds up to the best one
-    are then refitted with the same seed, which reproduces them exactly.
+    at the first run of ``patience`` non-improving rounds. The model is then cut after its
+    best round.
     Returns (model, rounds used).
     """
     budget = min(20, max_rounds)
@@ -277,10 +277,7 @@ def early_stopping_fit(train: DataFrame, validation: DataFrame, max_rounds: int
         if stopped or budget >= max_rounds:
             break
         budget = min(budget * 2, max_rounds)
-    rounds = best_round + 1
-    if rounds == budget:
-        return model, rounds
-    return _boosted(max_iter=rounds, depth=5, step=0.5, min_rows=3).fit(train), rounds
+    return first_rounds(model, best_round + 1), best_round + 1
 
 
 def fit_early_stopping(spark: SparkSession, root: str) -> DataFrame:
@@ -294,11 +291,11 @@ def r2_of(pred: DataFrame) -> float | None:
     return regression_metrics_of(pred).first()["r2"]
 
 
-def grid_search(spark: SparkSession, root: str, grid: dict | None = None, folds: int = 5, parallelism: int = 4) -> DataFrame:
-    """Five-fold cross-validated search over the forest grid, scored by mean squared error.
+def grid_search(spark: SparkSession, root: str, grid: dict | None = None, folds: int = 5, parallelism: int = 5) -> DataFrame:
+    """Cross-validated search over the forest grid, scored by mean squared error.
 
     Folds are cut from the training part by the same seeded ranking, so they do not
-    depend on partitioning; candidate fits run ``parallelism`` at a time.
+    depend on partitioning; ``parallelism`` forests are fitted at a time.
     """
     grid = grid or FOREST_GRID
     train, _ = _split_frames(spark, root)
@@ -309,33 +306,13 @@ def grid_search(spark: SparkSession, root: str, grid: dict | None = None, folds:
         [str(k) for k in range(folds)],
     )
     folded = materialize(with_vector(folded.withColumn("fold", F.col("split").cast("int"))))
-    forest = _forest()
-    builder = ParamGridBuilder()
-    builder = builder.addGrid(forest.maxDepth, grid["max_depth"]).addGrid(forest.numTrees, grid["num_trees"])
-    builder = builder.addGrid(forest.featureSubsetStrategy, grid["feature_subset"])
-    maps = builder.build()
-    cv = CrossValidator(
-        estimator=forest,
-        estimatorParamMaps=maps,
-        evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="mse"),
-        foldCol="fold",
-        numFolds=folds,
-        parallelism=parallelism,
-        seed=MODEL_SEED,
-    )
-    model = cv.fit(folded)
-    rows = []
-    best = int(np.argmin(model.avgMetrics))
-    for i, (pm, metric) in enumerate(zip(maps, model.avgMetrics)):
-        rows.append(
-            (
-                int(pm[forest.maxDepth]),
-                int(pm[forest.numTrees]),
-                str(pm[forest.featureSubsetStrategy]),
-                float(metric),
-                i == best,
-            )
-        )
+
+    def fit(rows: DataFrame, num_trees: int, max_depth: int, subset: str):
+        return _forest(num_trees, max_depth, subset).setCacheNodeIds(True).fit(rows)
+
+    scores = search_forests(folded, folds, ["row_hash", "copy"], fit, grid["max_depth"], grid["num_trees"], grid["feature_subset"], parallelism)
+    best = min(scores, key=scores.get)
+    rows = [(*setting, error, setting == best) for setting, error in scores.items()]
     return spark.createDataFrame(rows, "max_depth int, num_trees int, feature_subset string, mean_cv_mse double, is_best boolean")
 
 
