@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from zonalytics.functions.columns import strip_ws
 from zonalytics.schema import FEATURE_CONTRACT, FEATURE_CONTRACT_COLUMNS, STAGED_DROP_COLUMNS
-from zonalytics.session import fresh_output
+from zonalytics.session import fresh_output, output_root
+from zonalytics.sources.datasets import replace_dataset
 from zonalytics.sources.tables import read_table, write_delimited, write_parquet
 
 DATE_FORMAT = "dd-MM-yyyy"
@@ -32,13 +33,15 @@ def staged_etl(raw: DataFrame) -> DataFrame:
     )
 
 
-def lake_staged_etl(spark: SparkSession, root: str) -> DataFrame:
-    """Landed zone feature rows to the pre-stage text copy and the post-stage Parquet dataset."""
+def lake_staged_etl(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
+    """Landed zone feature rows to the pre-stage text copy and the post-stage Parquet dataset.
+
+    Each run replaces the post-stage dataset at ``dataset`` (by default in the output folder)
+    as a whole; the text copy goes to a new folder.
+    """
     staged = staged_etl(read_table(spark, root, "zone_stats_raw"))
-    out = fresh_output(spark, "lake_staged_etl")
-    write_delimited(staged, f"{out}/pre_stage", sep="|", header=True)
-    write_parquet(staged, f"{out}/post_stage", mode="overwrite")
-    return spark.read.parquet(f"{out}/post_stage")
+    write_delimited(staged, f"{fresh_output(spark, 'lake_staged_etl')}/pre_stage", sep="|", header=True)
+    return spark.read.parquet(replace_dataset(staged, dataset or f"{output_root(spark)}/zone_features_post_stage"))
 
 
 LAKE_STAGED_ETL_SQL = "SELECT file_name, " + ", ".join(
