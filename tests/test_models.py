@@ -12,8 +12,8 @@ from zonalytics.operators.forecast import CellWeights, cell_gradient
 from zonalytics.operators.ml import least_squares, regression_metrics_of, seeded_split
 from zonalytics.plans import models, registry
 from zonalytics.plans.correlation import pairwise_correlation
-from zonalytics.plans.streams import stream_score_capture
-from zonalytics.streaming.scoring import captured, parse_body, score_and_capture
+from zonalytics.plans.streams import served_models, served_prediction, stream_score_capture
+from zonalytics.streaming.scoring import captured, captured_rows, parse_body, quarantined_rows, read_scored, score_and_capture
 
 
 def test_split_sizes_match_brute_force_sql(check, small_root, data_dir):
@@ -144,23 +144,48 @@ def test_capture_stream_restart_adds_no_duplicates(spark, tmp_path):
     good = ",".join(["2"] * 53)
     rows = [(i, "staging", 1, t + dt.timedelta(minutes=i), "text/csv", good) for i in range(6)]
     rows.append(rows[0])
+    rows.append((7, "prod", 1, t, "text/csv", "2,x"))
     schema = "request_id long, endpoint string, package_id long, received_at timestamp_ntz, content_type string, body string"
     src = tmp_path / "src"
     spark.createDataFrame(rows[:4], schema).coalesce(1).write.parquet(str(src / "a"))
     stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1).parquet(str(src))
 
-    def predict(features):
-        return F.aggregate(features, F.lit(0.0), lambda acc, v: acc + v)
+    def predict(rows):
+        return rows.withColumn("prediction", F.aggregate("features", F.lit(0.0), lambda acc, v: acc + v))
 
-    out = tmp_path / "out"
-    args = (str(out / "cap"), str(out / "q"), str(out / "ck"))
-    score_and_capture(spark, stream, predict, *args)
+    out = str(tmp_path / "out")
+    score_and_capture(stream, predict, out, str(tmp_path / "ck"))
     spark.createDataFrame(rows[4:], schema).coalesce(1).write.parquet(str(src / "b"))
     stream2 = spark.readStream.schema(schema).option("recursiveFileLookup", True).option("maxFilesPerTrigger", 1).parquet(str(src))
-    score_and_capture(spark, stream2, predict, *args)
-    got = spark.read.parquet(str(out / "cap"))
-    assert sorted(r.request_id for r in got.collect()) == [0, 1, 2, 3, 4, 5]
-    assert {r.prediction for r in got.collect()} == {106.0}
+    score_and_capture(stream2, predict, out, str(tmp_path / "ck"))
+    sink = read_scored(spark, out)
+    got = captured_rows(sink).where("parse_ok").collect()
+    assert sorted(r.request_id for r in got) == [0, 1, 2, 3, 4, 5]
+    assert {r.prediction for r in got} == {106.0}
+    assert [(r.request_id, r.body) for r in quarantined_rows(sink).collect()] == [(7, "2,x")]
+
+
+def test_requests_are_scored_by_the_package_that_served_them(spark, tmp_path):
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import GBTRegressor
+
+    rows = spark.range(60).select(F.array_repeat(F.col("id").cast("double"), 53).alias("features"), (F.col("id") % 7 * 1.0).alias("label"))
+    vectors = rows.withColumn("fv", array_to_vector("features"))
+    fitted = {p: GBTRegressor(featuresCol="fv", maxIter=2, maxDepth=p, seed=1).fit(vectors) for p in (1, 3)}
+    for package, model in fitted.items():
+        model.write().save(str(tmp_path / str(package)))
+    paths = [(p, str(tmp_path / str(p))) for p in (1, 2, 3)] + [(4, "nowhere://models/4"), (5, str(tmp_path / "1"))]
+    registry_rows = spark.createDataFrame(paths, "package_id long, model_path string")
+    requests = rows.select("features", F.explode(F.array(*[F.lit(p).cast("long") for p in (1, 2, 3, 4)])).alias("package_id"))
+    found = served_models(registry_rows, requests)
+    assert set(found) == {1, 3}
+    unparsed = requests.limit(4).select(F.lit(None).cast("array<double>").alias("features"), "package_id")
+    got = served_prediction(found, 5.0, [1.0] + [0.0] * 52)(requests.unionByName(unparsed)).collect()
+    want = {p: {r.features[0]: r.prediction for r in m.transform(vectors).collect()} for p, m in fitted.items()}
+    assert len(got) == 244
+    for r in got:
+        if r.features is not None:
+            assert r.prediction == (want[r.package_id][r.features[0]] if r.package_id in want else 5 + r.features[0])
 
 
 def test_constant_column_has_no_correlation(spark):
@@ -183,7 +208,7 @@ def test_builds_get_new_versions_and_scoring_registers_nothing(spark, small_root
 
 
 def test_capture_is_the_same_for_a_file_and_a_folder(spark, small_root, tmp_path):
-    for name in ("score_requests", "zone_stats_raw"):
+    for name in ("score_requests", "zone_stats_raw", "model_registry"):
         spark.read.parquet(f"{small_root}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
     file, folder = (sorted(map(str, stream_score_capture(spark, root).drop("prediction").collect())) for root in (small_root, str(tmp_path)))
     assert file and file == folder

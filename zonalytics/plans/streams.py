@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zonalytics.operators.ml import linear_prediction
 from zonalytics.plans.models import linear_fit, model_rows
-from zonalytics.session import fresh_output, is_folder
-from zonalytics.streaming.scoring import score_and_capture
+from zonalytics.session import fresh_output, is_folder, path_exists
+from zonalytics.sources.tables import read_table
+from zonalytics.streaming.scoring import FEATURE_COUNT, captured_rows, read_scored, score_and_capture
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -23,15 +29,41 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return stream.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def served_linear_model(spark: SparkSession, root: str):
-    """The served estimator: least squares on the model rows, as a column function."""
-    intercept, coefs = linear_fit(model_rows(spark, root))
+def served_models(registry: DataFrame, requests: DataFrame) -> dict[int, GBTRegressionModel]:
+    """The saved model of each package that served one of ``requests``.
 
-    def predict(features: Column) -> Column:
-        coef_array = F.array(*[F.lit(float(c)) for c in coefs])
-        return F.lit(float(intercept)) + F.aggregate(
-            F.zip_with(features, coef_array, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v
-        )
+    Left out are packages whose model is not there, or lies in a store that Spark can't open.
+    """
+    spark = registry.sparkSession
+    served = registry.join(requests.select("package_id").distinct(), "package_id").select("package_id", "model_path")
+    models = {}
+    for package, path in served.collect():
+        try:
+            found = path_exists(spark, path)
+        except Py4JJavaError as error:
+            if "UnsupportedFileSystemException" not in str(error.java_exception.getClass()):
+                raise
+            found = False
+        if found:
+            models[package] = GBTRegressionModel.load(path)
+    return models
+
+
+def served_prediction(
+    models: dict[int, GBTRegressionModel], intercept: float, coefs: list[float]
+) -> Callable[[DataFrame], DataFrame]:
+    """Adds ``prediction``: the estimate of the row's package, or the linear one without its model."""
+
+    def predict(rows: DataFrame) -> DataFrame:
+        nothing = F.array_repeat(F.lit(0.0), FEATURE_COUNT)
+        linear = linear_prediction("features", intercept, coefs)
+        scored = rows.withColumns({"_vector": array_to_vector(F.coalesce("features", nothing)), "prediction": linear})
+        for package, model in models.items():
+            # Spark evaluates a model only for the rows whose package asks for it.
+            estimates = model.copy().setFeaturesCol("_vector").setPredictionCol("_estimate").transform(scored)
+            chosen = F.when(F.col("package_id") == package, F.col("_estimate")).otherwise(F.col("prediction"))
+            scored = estimates.withColumn("prediction", chosen).drop("_estimate")
+        return scored.drop("_vector")
 
     return predict
 
@@ -39,20 +71,13 @@ def served_linear_model(spark: SparkSession, root: str):
 def stream_score_capture(spark: SparkSession, root: str) -> DataFrame:
     """Scores logged requests as they arrive and returns the captured rows.
 
-    Staging traffic is captured whole and production traffic at 80% by a hash of the
-    request id; bodies that do not parse go to a quarantine sink. Restarting from the
-    checkpoint neither repeats nor loses rows.
+    Each request is scored with the model of the package that served it, loaded from the
+    path in the model registry. Where that path can't be opened from here, a least-squares
+    fit on the current model rows stands in. Staging traffic is captured whole and production
+    traffic at 80% by a hash of the request id.
     """
     out = fresh_output(spark, "stream_score_capture")
-    requests = table_stream(spark, root, "score_requests")
-    score_and_capture(
-        spark,
-        requests,
-        served_linear_model(spark, root),
-        f"{out}/captured",
-        f"{out}/quarantine",
-        f"{out}/checkpoint",
-    )
-    return spark.read.parquet(f"{out}/captured").select("request_id", "endpoint", "received_at", "parse_ok", "prediction")
-
-
+    models = served_models(read_table(spark, root, "model_registry"), read_table(spark, root, "score_requests"))
+    predict = served_prediction(models, *linear_fit(model_rows(spark, root)))
+    score_and_capture(table_stream(spark, root, "score_requests"), predict, f"{out}/scored", f"{out}/checkpoint")
+    return captured_rows(read_scored(spark, f"{out}/scored"))

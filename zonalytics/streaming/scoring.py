@@ -1,11 +1,13 @@
 """Scoring of logged requests as a stream, with data capture.
 
-Each micro-batch parses request bodies, scores them with the served model, keeps the
-captured share (all staging traffic, a fixed hash-selected share of production),
-quarantines bodies that do not parse and appends to Parquet sinks. Exact repeated
-log lines are dropped within the batch and against rows already written (the sinks
-are partitioned by day, so only the days in the batch are read), which also makes a
-replayed batch after a restart a no-op: nothing is repeated and nothing is lost.
+The stream parses request bodies, scores them with the served models and appends what is
+kept to one Parquet sink: the captured share (all staging traffic, a fixed hash-selected
+share of production) and, in a quarantine folder of their own, all bodies that do not parse.
+
+Log lines already seen are known from the stream's state, so the sink is never read back.
+Lines may come late by any time, so the state keeps 32 bytes for each line; RocksDB holds
+them on the executors' disks and in the checkpoint. The file sink commits each micro-batch
+once, so a restart neither repeats nor loses rows.
 """
 
 from __future__ import annotations
@@ -16,19 +18,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonalytics.session import path_exists
-
 FEATURE_COUNT = 53
 PROD_CAPTURE_PERCENT = 80
-STAGING_CAPTURE_PERCENT = 100
+SCORED_SCHEMA = (
+    "request_id long, endpoint string, package_id long, received_at timestamp_ntz, content_type string, body string, "
+    "prediction double, captured boolean, parse_ok boolean"
+)
 _NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def line_key() -> Column:
     """Identity of one log line: a hash of every logged field."""
-    return F.sha2(
-        F.to_json(F.struct("request_id", "endpoint", "package_id", "received_at", "content_type", "body")), 256
-    )
+    line = F.to_json(F.struct("request_id", "endpoint", "package_id", "received_at", "content_type", "body"))
+    return F.unhex(F.sha2(line, 256))
 
 
 def parse_body() -> tuple[Column, Column]:
@@ -51,67 +55,62 @@ def captured(endpoint: Column, request_id: Column, prod_percent: int = PROD_CAPT
     return F.when(endpoint == "prod", bucket < prod_percent).otherwise(F.lit(True))
 
 
-def score_batch(batch: DataFrame, predict: Callable[[Column], Column]) -> DataFrame:
-    """Parsed, scored and capture-flagged rows of one batch, exact repeats removed."""
+def scored_lines(requests: DataFrame, predict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each log line once, with ``parse_ok``, ``prediction`` and ``captured``.
+
+    ``predict`` adds ``prediction`` to rows with ``package_id`` and ``features``, which is null
+    where the body does not parse; there the prediction is null too.
+    """
     ok, features = parse_body()
-    rows = batch.withColumn("line_key", line_key()).dropDuplicates(["line_key"])
-    return rows.select(
-        "line_key",
+    lines = requests.withColumn("line_key", line_key()).dropDuplicates(["line_key"])
+    scored = predict(lines.withColumns({"parse_ok": ok, "features": features}))
+    return scored.select(
         "request_id",
         "endpoint",
         "package_id",
         "received_at",
         "content_type",
         "body",
-        ok.alias("parse_ok"),
-        F.when(ok, predict(features)).alias("prediction"),
+        F.when(F.col("parse_ok"), F.col("prediction")).alias("prediction"),
         captured(F.col("endpoint"), F.col("request_id")).alias("captured"),
-        F.to_date("received_at").alias("received_date"),
+        "parse_ok",
     )
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str, columns: list[str]) -> None:
-    """Appends rows whose line_key is not yet in the day partitions they belong to."""
-    rows = rows.select(*columns, "line_key", "received_date")
-    if path_exists(spark, path):
-        days = [r[0] for r in rows.select("received_date").distinct().collect()]
-        existing = (
-            spark.read.schema(rows.schema)
-            .parquet(path)
-            .where(F.col("received_date").isin(days))
-            .select("line_key", "received_date")
-        )
-        rows = rows.join(existing, ["line_key", "received_date"], "left_anti")
-    rows.write.mode("append").partitionBy("received_date").parquet(path)
-
-
 def score_and_capture(
-    spark: SparkSession,
-    requests: DataFrame,
-    predict: Callable[[Column], Column],
-    capture_path: str,
-    quarantine_path: str,
-    checkpoint: str,
+    requests: DataFrame, predict: Callable[[DataFrame], DataFrame], path: str, checkpoint: str
 ) -> StreamingQuery:
-    """Runs the capture stream until the available input is drained."""
-    out_cols = ["request_id", "endpoint", "received_at", "parse_ok", "prediction"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_batch(batch, predict).persist()
-        _append_new(spark, scored.where("captured"), capture_path, out_cols)
-        _append_new(
-            spark,
-            scored.where(~F.col("parse_ok")),
-            quarantine_path,
-            ["request_id", "endpoint", "package_id", "received_at", "content_type", "body"],
+    """Runs the capture stream into ``path`` until the available input is drained.
+
+    ``read_scored`` reads the rows back.
+    """
+    spark = requests.sparkSession
+    kept = scored_lines(requests, predict).where(F.col("captured") | ~F.col("parse_ok"))
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        query = (
+            kept.writeStream.partitionBy("captured", "parse_ok")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start(path)
         )
-        scored.unpersist()
-
-    query = (
-        requests.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(_STATE_STORE, before)
     return query
+
+
+def read_scored(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``score_and_capture`` has written into ``path``."""
+    return spark.read.schema(SCORED_SCHEMA).parquet(path)
+
+
+def captured_rows(scored: DataFrame) -> DataFrame:
+    """The captured requests with their predictions."""
+    return scored.where("captured").select("request_id", "endpoint", "received_at", "parse_ok", "prediction")
+
+
+def quarantined_rows(scored: DataFrame) -> DataFrame:
+    """The requests whose bodies do not parse, captured or not."""
+    return scored.where("not parse_ok").select("request_id", "endpoint", "package_id", "received_at", "content_type", "body")
