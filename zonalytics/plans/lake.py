@@ -65,8 +65,11 @@ def typed_value(c: str, kind: str) -> Column:
     return F.col(c).cast("string")
 
 
-def type_to_contract(raw: DataFrame) -> DataFrame:
-    """The 59 contract columns, typed, in contract order (missing columns are null)."""
+def type_to_contract(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The 59 contract columns, typed, in contract order (missing columns are null).
+
+    The columns in ``keep`` come first, as they are.
+    """
     cols = []
     for name, kind in FEATURE_CONTRACT:
         if name in raw.columns:
@@ -74,7 +77,7 @@ def type_to_contract(raw: DataFrame) -> DataFrame:
         else:
             target = {"int": "int", "dec": "decimal(38,2)", "date": "date"}.get(kind, "string")
             cols.append(F.lit(None).cast(target).alias(name))
-    return raw.select(*cols)
+    return raw.select(*(keep or []), *cols)
 
 
 def lake_typed(spark: SparkSession, root: str) -> DataFrame:

@@ -17,13 +17,16 @@ from zonalytics.sources.tables import read_table
 from zonalytics.streaming.scoring import FEATURE_COUNT, captured_rows, read_scored, score_and_capture
 
 
-def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """The Parquet files of table ``name`` under ``root`` read as a file stream.
 
-    The table is one file or a folder of part files.
+    The table is one file or a folder of part files. Without ``max_files_per_trigger`` all new
+    files come in one batch.
     """
     path = f"{root.rstrip('/')}/{name}.parquet"
-    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_folder(spark, path):
         return stream.parquet(path)
     return stream.option("pathGlobFilter", f"{name}.parquet").parquet(root)
