@@ -54,9 +54,12 @@ def with_series(events: DataFrame, metres: float = NEAR_METRES, days: int = NEAR
     # Half of the cells around each one, since links have no direction.
     steps = [s for s in itertools.product((0, 1), range(-2, 3), range(-2, 3)) if s > (0, 0, 0)]
     around = F.explode(F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(("t", "x", "y"), s)]) for s in steps])).alias("s")
-    asking = cells.select(F.col("cell").alias("a"), F.col("ends").alias("ends_a"), *place, around)
+    asking = cells.select(F.col("cell").alias("a"), *place, around)
     asking = asking.withColumns({"t": F.col("t") + F.col("s.t"), "bx": F.col("bx") + F.col("s.x"), "by": F.col("by") + F.col("s.y")})
-    met = asking.join(cells.select(F.col("cell").alias("b"), F.col("ends").alias("ends_b"), *place), place)
+    # Spark takes the many cells asked for to be as small as the table they come from, and would broadcast them.
+    met = asking.hint("merge").join(cells.select(F.col("cell").alias("b"), *place), place).select("a", "b")
+    for side_of in ("a", "b"):
+        met = met.join(cells.select(F.col("cell").alias(side_of), F.col("ends").alias(f"ends_{side_of}")), side_of)
     linked = F.exists("ends_a", lambda p: F.exists("ends_b", lambda q: _near(p, q, metres, days)))
     pairs = materialize(met.select("a", "b", linked.alias("linked")), "cell_pairs")
     first = materialize(connected_components(pairs.where("linked")), "first_series")
