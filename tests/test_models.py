@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from zonalytics.operators.forecast import CellWeights, cell_gradient
 from zonalytics.operators.ml import least_squares, regression_metrics_of, seeded_split
-from zonalytics.plans import models, registry
+from zonalytics.plans import models, registry, streams
 from zonalytics.plans.correlation import pairwise_correlation
 from zonalytics.plans.streams import served_models, served_prediction, stream_score_capture
 from zonalytics.streaming.scoring import captured, captured_rows, parse_body, quarantined_rows, read_scored, score_and_capture
@@ -188,6 +188,22 @@ def test_requests_are_scored_by_the_package_that_served_them(spark, tmp_path):
             assert r.prediction == (want[r.package_id][r.features[0]] if r.package_id in want else 5 + r.features[0])
 
 
+def test_each_kind_of_store_is_tried_once(spark, monkeypatch):
+    tried = []
+    found = streams.path_exists
+    monkeypatch.setattr(streams, "path_exists", lambda spark, path: tried.append(path) or found(spark, path))
+    packages = spark.range(40).select(F.col("id").alias("package_id"), F.format_string("nowhere://models/%d", "id").alias("model_path"))
+    assert served_models(packages, packages) == {} and len(tried) == 1
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    spark.range(40).repartition(5).write.parquet(str(tmp_path / "lines.parquet"))
+    stream = streams.table_stream(spark, str(tmp_path), "lines").writeStream.option("checkpointLocation", str(tmp_path / "ck"))
+    query = stream.trigger(availableNow=True).start(str(tmp_path / "out"))
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [40]
+
+
 def test_constant_column_has_no_correlation(spark):
     rows = [(0.1, float(i % 3), 2.0 * (i % 3) if i else None) for i in range(7)]
     got = {(r.col_a, r.col_b): r.r for r in pairwise_correlation(spark.createDataFrame(rows, "a double, b double, c double"), list("abc")).collect()}

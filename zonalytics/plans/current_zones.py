@@ -62,7 +62,7 @@ def current_zone_features(spark: SparkSession, root: str, folder: str | None = N
     """
     folder = folder or fresh_output(spark, "current_zone_features")
     # All that has landed comes in one batch, so that no file is split.
-    landed = table_stream(spark, root, "zone_stats_raw", max_files_per_trigger=None)
+    landed = table_stream(spark, root, "zone_stats_raw", max_bytes_per_trigger=None)
     merge = landed.writeStream.foreachBatch(lambda batch, _: merge_files(batch, f"{folder}/zones"))
     merge.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     return current_values(read_dataset(spark, f"{folder}/zones"))

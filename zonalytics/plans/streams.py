@@ -17,39 +17,47 @@ from zonalytics.sources.tables import read_table
 from zonalytics.streaming.scoring import FEATURE_COUNT, captured_rows, read_scored, score_and_capture
 
 
-def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, max_bytes_per_trigger: int | None = 2**30) -> DataFrame:
     """The Parquet files of table ``name`` under ``root`` read as a file stream.
 
-    The table is one file or a folder of part files. Without ``max_files_per_trigger`` all new
-    files come in one batch.
+    The table is one file or a folder of part files. A batch takes files up to
+    ``max_bytes_per_trigger``, so that many small ones share the fixed cost of a batch; without
+    that limit all new files come in one batch.
     """
     path = f"{root.rstrip('/')}/{name}.parquet"
     stream = spark.readStream.schema(spark.read.parquet(path).schema)
-    if max_files_per_trigger:
-        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        stream = stream.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if is_folder(spark, path):
         return stream.parquet(path)
     return stream.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+def can_open(spark: SparkSession, path: str) -> bool:
+    """Whether Spark knows the kind of store that ``path`` lies in."""
+    try:
+        path_exists(spark, path)
+    except Py4JJavaError as error:
+        if "UnsupportedFileSystemException" not in str(error.java_exception.getClass()):
+            raise
+        return False
+    return True
+
+
 def served_models(registry: DataFrame, requests: DataFrame) -> dict[int, GBTRegressionModel]:
     """The saved model of each package that served one of ``requests``.
 
     Left out are packages whose model is not there, or lies in a store that Spark can't open.
+    Each kind of store is tried once, since a failed try is slow.
     """
     spark = registry.sparkSession
-    served = registry.join(requests.select("package_id").distinct(), "package_id").select("package_id", "model_path")
-    models = {}
-    for package, path in served.collect():
-        try:
-            found = path_exists(spark, path)
-        except Py4JJavaError as error:
-            if "UnsupportedFileSystemException" not in str(error.java_exception.getClass()):
-                raise
-            found = False
-        if found:
-            models[package] = GBTRegressionModel.load(path)
-    return models
+    kind = F.regexp_extract("model_path", "^([^:/]*):", 1)
+    served = registry.join(requests.select("package_id").distinct(), "package_id").select("package_id", "model_path", kind.alias("kind"))
+    kinds = [kind for kind, path in served.groupBy("kind").agg(F.min("model_path")).collect() if can_open(spark, path)]
+    if not kinds:
+        return {}
+    reachable = served.where(F.col("kind").isin(kinds)).select("package_id", "model_path").collect()
+    return {package: GBTRegressionModel.load(path) for package, path in reachable if path_exists(spark, path)}
 
 
 def served_prediction(
