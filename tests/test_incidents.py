@@ -9,6 +9,7 @@ import pytest
 from zonalytics.operators import profiling
 from zonalytics.operators.spatial import group_index, locate_points, locate_points_in_groups, region_index
 from zonalytics.plans import incidents as inc
+from zonalytics.schema import THEFT_SCHEMA
 
 SQL_JOBS = [
     (inc.weekly_zone_counts, inc.WEEKLY_ZONE_COUNTS_SQL),
@@ -124,3 +125,15 @@ def test_plan_uses_hash_join_without_python(spark, small_root):
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_equal_rows_are_found_without_their_full_width(spark, tmp_path):
+    """Rows that differ only in a column which the result doesn't show are two records."""
+    common = {"fecha_hecho": dt.datetime(2020, 5, 1, 12), "bien": "celular", "cantidad": 1.0}
+    made_up = [common, common, common | {"color": ""}, common | {"color": "rojo"}, common | {"modelo": "rojo"}]
+    rows = [tuple(r.get(c) for c in THEFT_SCHEMA.names) for r in made_up]
+    spark.createDataFrame(rows, THEFT_SCHEMA).write.parquet(str(tmp_path / "thefts.parquet"))
+    found = inc.theft_incidents(spark, str(tmp_path))
+    assert [(r.n_goods, r.goods) for r in found.collect()] == [(4, ["celular"])]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "color" in line]

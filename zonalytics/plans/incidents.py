@@ -290,10 +290,15 @@ def theft_incidents(spark: SparkSession, root: str) -> DataFrame:
     """One row per incident with its stolen goods, from one row per good.
 
     Rows that are equal in all columns count once. Records with the same time, place and victim
-    (sex, age and marital status) are one incident; missing values equal each other.
+    (sex, age and marital status) are one incident; missing values equal each other. The texts
+    that the result doesn't show are compared by a 256-bit hash, so that a task which looks for
+    equal rows holds short ones.
     """
     places = {c: F.when(~F.isnan(c), F.col(c)) for c in ("latitud", "longitud")}
-    records = read_thefts(spark, root).withColumns(places).distinct()
+    thefts = read_thefts(spark, root).withColumns(places)
+    own = [*INCIDENT_COLUMNS, "bien", "cantidad"]
+    others = F.struct(*[c for c in thefts.columns if c not in own])
+    records = thefts.select(*own, F.unhex(F.sha2(F.to_json(others), 256)).alias("others")).distinct()
     goods = F.array_sort(F.collect_set("bien")).alias("goods")
     return records.groupBy(*INCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("n_goods"), goods)
 
