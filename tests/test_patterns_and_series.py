@@ -115,3 +115,19 @@ def test_series_across_busy_cells(spark, tmp_path):
     df.write.parquet(str(tmp_path / "thefts.parquet"))
     got = series.theft_series(spark, str(tmp_path)).collect()
     assert sorted(map(tuple, got)) == _series(df.collect()) and len(got) > 5
+
+
+def test_cells_meet_across_blocks_and_only_within_reach(spark):
+    """Cells of one event each, on both sides of a block's border, negative ones included."""
+    side = 200 / 110_600 / 2**0.5
+    places = [(bx, by, t) for bx in (-9, -8, -7, 6, 7, 8, 10, 11) for by in (-1, 0, 15, 17) for t in (0, 1, 2)]
+    made_up = [(i, "atraco", "arma", t, bx, by, [((bx + 0.5) * side, (by + 0.5) * side, t * 15 + 14 * (i % 2))]) for i, (bx, by, t) in enumerate(places)]
+    schema = "cell long, modalidad string, arma_medio string, t long, bx long, by long, ends array<struct<x double, y double, day int>>"
+    got = series.cell_pairs(spark.createDataFrame(made_up, schema), 200.0, 14).collect()
+    want = {
+        frozenset((a[0], b[0]))
+        for a, b in itertools.combinations(made_up, 2)
+        if math.dist(a[6][0][:2], b[6][0][:2]) * 110_600 <= 200 and abs(a[6][0][2] - b[6][0][2]) <= 14
+    }
+    assert len(got) == len(want) and {frozenset((r.a, r.b)) for r in got} == want
+    assert all(r.linked for r in got)

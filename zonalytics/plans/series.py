@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,8 @@ from zonalytics.sources.tables import read_thefts, write_parquet
 NEAR_METRES = 200.0
 NEAR_DAYS = 14
 METHOD = ["modalidad", "arma_medio"]
+# Cells on each side of the blocks in which cells meet.
+BLOCK = 8
 
 
 def known_events(incidents: DataFrame) -> DataFrame:
@@ -32,6 +32,35 @@ def _near(p: Column, q: Column, metres: float, days: int) -> Column:
     return (F.sqrt(dx * dx + dy * dy) * METRES_PER_DEGREE <= metres) & (F.abs(p["day"] - q["day"]) <= days)
 
 
+def _gap(p: Column, q: Column, axis: str) -> Column:
+    """Least distance on one axis between two cells' events, from their outermost ones."""
+    low, high = (lambda ends, f=f: f(F.transform(ends, lambda e: e[axis])) for f in (F.array_min, F.array_max))
+    return F.greatest(low(q) - high(p), low(p) - high(q), F.lit(0))
+
+
+def cell_pairs(cells: DataFrame, metres: float, days: int) -> DataFrame:
+    """Pairs of cells ``a, b`` whose events may be linked, and whether their outermost ones are.
+
+    Cells meet in square blocks: each is sent to the few blocks within its reach, not to every
+    cell around it. Pairs that are too far apart for any link are left out.
+    """
+    block = [F.floor(F.col(c) / BLOCK) for c in ("bx", "by")]
+    filed = cells.select(*METHOD, "t", block[0].alias("kx"), block[1].alias("ky"), F.struct("cell", "t", "bx", "by", "ends").alias("q"))
+    reach = [F.explode(F.sequence(F.floor((F.col(c) - 2) / BLOCK), F.floor((F.col(c) + 2) / BLOCK))) for c in ("bx", "by")]
+    asking = cells.select(*METHOD, F.explode(F.array("t", F.col("t") + 1)).alias("t"), "bx", "by", F.struct("cell", "t", "bx", "by", "ends").alias("p"))
+    asking = asking.withColumn("kx", reach[0]).withColumn("ky", reach[1]).drop("bx", "by")
+    p, q = F.col("p"), F.col("q")
+    # Links have no direction, so that of two cells only the first asks.
+    ahead = F.struct(p["t"], p["bx"], p["by"]) < F.struct(q["t"], q["bx"], q["by"])
+    around = (F.abs(p["bx"] - q["bx"]) <= 2) & (F.abs(p["by"] - q["by"]) <= 2)
+    # Spark takes the many blocks asked for to be as small as the table they come from, and would broadcast them.
+    met = asking.hint("merge").join(filed, [*METHOD, "t", "kx", "ky"]).where(ahead & around)
+    dx, dy = (_gap(p["ends"], q["ends"], axis) for axis in ("x", "y"))
+    met = met.where((F.sqrt(dx * dx + dy * dy) * METRES_PER_DEGREE <= metres) & (_gap(p["ends"], q["ends"], "day") <= days))
+    linked = F.exists(p["ends"], lambda e: F.exists(q["ends"], lambda f: _near(e, f, metres, days)))
+    return met.select(p["cell"].alias("a"), q["cell"].alias("b"), linked.alias("linked"))
+
+
 def with_series(events: DataFrame, metres: float = NEAR_METRES, days: int = NEAR_DAYS) -> DataFrame:
     """The events that belong to a series, with its number ``series``.
 
@@ -48,20 +77,10 @@ def with_series(events: DataFrame, metres: float = NEAR_METRES, days: int = NEAR
     orders = [("x", "y", "day"), ("y", "x", "day"), ("day", "x", "y")]
     outer = [end(F.struct(*o)) for o in orders for end in (F.min, F.max)]
     cells = events.groupBy(*place).agg(F.count(F.lit(1)).alias("n"), *[c.alias(f"o{i}") for i, c in enumerate(outer)])
-    ends = F.array(*[F.struct(*[F.col(f"o{i}")[c].alias(c) for c in ("x", "y", "day")]) for i in range(len(outer))])
+    ends = F.array_distinct(F.array(*[F.struct(*[F.col(f"o{i}")[c].alias(c) for c in ("x", "y", "day")]) for i in range(len(outer))]))
     cells = materialize(cells.select(F.monotonically_increasing_id().alias("cell"), *place, "n", ends.alias("ends")), "cells")
 
-    # Half of the cells around each one, since links have no direction.
-    steps = [s for s in itertools.product((0, 1), range(-2, 3), range(-2, 3)) if s > (0, 0, 0)]
-    around = F.explode(F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(("t", "x", "y"), s)]) for s in steps])).alias("s")
-    asking = cells.select(F.col("cell").alias("a"), *place, around)
-    asking = asking.withColumns({"t": F.col("t") + F.col("s.t"), "bx": F.col("bx") + F.col("s.x"), "by": F.col("by") + F.col("s.y")})
-    # Spark takes the many cells asked for to be as small as the table they come from, and would broadcast them.
-    met = asking.hint("merge").join(cells.select(F.col("cell").alias("b"), *place), place).select("a", "b")
-    for side_of in ("a", "b"):
-        met = met.join(cells.select(F.col("cell").alias(side_of), F.col("ends").alias(f"ends_{side_of}")), side_of)
-    linked = F.exists("ends_a", lambda p: F.exists("ends_b", lambda q: _near(p, q, metres, days)))
-    pairs = materialize(met.select("a", "b", linked.alias("linked")), "cell_pairs")
+    pairs = materialize(cell_pairs(cells, metres, days), "cell_pairs")
     first = materialize(connected_components(pairs.where("linked")), "first_series")
 
     def in_series(rows: DataFrame, name: str, series: DataFrame, out: str) -> DataFrame:
