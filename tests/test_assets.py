@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from zonalytics.operators.proximity import count_near_paths
+import numpy as np
+
+from zonalytics.operators.proximity import PointBlocks, Segments, count_near_paths
 from zonalytics.plans import assets
 
 
@@ -34,6 +36,23 @@ def test_counts_match_distances(spark):
     assert got[3] == got[40]
 
 
+def test_only_points_at_the_rim_are_compared(monkeypatch):
+    """Four times the points around a path cost about twice the distances, not four times."""
+    rng, asked = np.random.default_rng(2), []
+    distance2 = Segments.distance2
+    monkeypatch.setattr(Segments, "distance2", lambda self, path, px, py: asked.append(len(px)) or distance2(self, path, px, py))
+    x, y = rng.uniform(0, 4, (2, 30))
+    paths = Segments(np.arange(31), x, y, x, y)
+    costs = []
+    for size in (50_000, 200_000):
+        px, py = rng.uniform(0, 4, (2, size))
+        asked.clear()
+        got = PointBlocks(px, py, np.ones(size, int)).near(paths, 1.0)
+        assert got.tolist() == [int(((px - a) ** 2 + (py - b) ** 2 <= 1).sum()) for a, b in zip(x, y)]
+        costs.append(sum(asked))
+    assert costs[1] < 2.5 * costs[0] and costs[1] < 0.05 * 30 * 200_000
+
+
 def test_tables_match_brute_force(check, small_root, data_dir):
     rows = check(assets.thefts_near_assets, assets.THEFTS_NEAR_ASSETS_SQL, small_root)
     assert any(n for _, _, n in rows)
