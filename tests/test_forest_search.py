@@ -5,9 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from zonalytics.operators import forest_search
 from zonalytics.operators.forest_search import cut_forest_errors
+from zonalytics.operators.forest_tasks import bin_edges, grow_tree
 from zonalytics.operators.ml import first_rounds, with_vector
 from zonalytics.operators.nearest import k_nearest, ranked_pairs
 from zonalytics.plans import models
@@ -54,6 +57,48 @@ def test_grid_search_scores_every_setting_once(spark, small_root):
     assert [r.mean_cv_mse for r in rows if r.is_best] == [min(r.mean_cv_mse for r in rows)]
 
 
+def test_tree_in_a_task_takes_the_best_splits():
+    rng = np.random.default_rng(3)
+    x, y = rng.integers(0, 20, (4, 300)), rng.integers(0, 50, 300).astype(float)
+    bins, weight = np.stack([np.searchsorted(bin_edges(v), v) for v in x]).astype(np.uint8), rng.poisson(1, 300).astype(float)
+    stump, root = grow_tree(bins, y, weight, bins, [1, 0], 4, rng)
+
+    def error(sides):
+        return sum(weight[s] @ (y[s] - np.average(y[s], weights=weight[s])) ** 2 for s in sides if weight[s].sum())
+
+    assert weight @ (y - stump) ** 2 == pytest.approx(min(error([v <= t, v > t]) for v in x for t in range(20)))
+    assert np.allclose(root, np.average(y, weights=weight))
+    alone = np.arange(30, dtype=np.uint8)[None]
+    assert grow_tree(alone, y[:30], np.ones(30), alone, [30], 1, rng)[0].tolist() == y[:30].tolist()
+
+
+def test_tree_in_a_task_equals_a_spark_tree(points):
+    rows = points.collect()
+    x, y = np.array([r.features for r in rows]).T, np.array([r.label for r in rows])
+    bins = np.stack([np.searchsorted(bin_edges(v), v) for v in x]).astype(np.uint8)
+    got = grow_tree(bins, y, np.ones(len(y)), bins, [3], len(bins), np.random.default_rng(0))[0]
+    model = DecisionTreeRegressor(featuresCol="fv", labelCol="label", maxDepth=3).fit(points)
+    assert got == pytest.approx([r.prediction for r in model.transform(points).select("prediction").collect()])
+
+
+def test_trees_in_tasks_score_like_forests_over_the_cluster(points, monkeypatch):
+    """Small tables need no fit over the cluster, and both ways find about the same errors."""
+    folded = points.withColumn("fold", F.col("id") % 3).withColumn("label", F.col("label").cast("double"))
+    fits = []
+
+    def fit(rows, trees, depth, subset):
+        fits.append(subset)
+        return models._forest(trees, depth, subset).fit(rows)
+
+    grid = (3, ["id"], fit, [6, 1], [10, 40], ["all", "sqrt"], 2)
+    dealt = forest_search.search_forests(folded, *grid)
+    assert not fits
+    monkeypatch.setattr(forest_search, "ROWS_IN_TASK", 0)
+    spread = forest_search.search_forests(folded, *grid)
+    assert len(fits) == 6 and dealt.keys() == spread.keys()
+    assert all(dealt[k] == pytest.approx(spread[k], rel=0.35) for k in spread)
+
+
 def test_first_rounds_predict_like_a_shorter_fit(points):
     long, short = (models._boosted(max_iter=n, depth=3).fit(points) for n in (8, 3))
     cut = first_rounds(long, 3)
