@@ -1,9 +1,11 @@
 """Token files: exact round trip against the tokenizers library on whole texts."""
 
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from zonalytics.llm.token_files import VOCABULARY, Encoder, pack, read_token_files, unpack, write_token_files
@@ -32,6 +34,25 @@ def test_pieces_encode_like_whole_texts(vocabulary, data_dir, spark):
         assert encoder(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_words_are_encoded_once_whatever_follows_them(vocabulary):
+    encoder = Encoder(vocabulary)
+    encoder("The cat, the dog.")  # made up for the test
+    met = len(encoder.known)
+    encoder("The dog, the cat.")
+    assert len(encoder.known) == met > 0
+
+
+def test_any_characters_encode_like_whole_texts(vocabulary):
+    # Made up for the test: white space of all kinds, marks, scripts and special tokens in random order.
+    parts = [*" \t\n\r\x0b\x0c  \x1c\x00abZ\u00e9\u00d7\u2019',.<|>_09\u00b2\u0436\u0301\u00a0\u0085\u2003\u3000\u6570\u0939\U0001f600", "'s", "<|endoftext|>", " the"]
+    rng = random.Random(3)
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(5000))]
+    encoder = Encoder(vocabulary)
+    ids, ends = encoder.encode(pa.array(texts))
+    for text, begin, end in zip(texts, ends, ends[1:]):
+        assert ids[begin:end].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_files_hold_every_document_in_order(vocabulary, spark, tmp_path):
     docs = spark.createDataFrame([(3 * i, t, 0) for i, t in enumerate(TEXTS)] + [(None, "no id", 0)], "doc_id long, text string, start int")
     write_token_files(docs.repartition(3), vocabulary, str(tmp_path / "t"))

@@ -13,17 +13,20 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonalytics.llm.arrays import slices
+from zonalytics.llm.alignment import byte_characters
+from zonalytics.llm.arrays import Texts, slices
 from zonalytics.session import fresh_output
 from zonalytics.sources.tables import read_table
 
@@ -32,23 +35,44 @@ CHUNK_IDS = 1 << 19
 PART_BYTES = 24 << 20
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
-#: Memory for pieces that an encoder has met, and what a piece takes besides its text and ids.
+#: Text encoded at a time.
+SLICE = 4 << 20
+#: Memory for pieces that an encoder has met, what a piece takes besides its text and ids, and the longest one kept.
 KEPT_BYTES = 64 << 20
 PIECE_BYTES = 220
-#: How byte-level vocabularies write a space.
-SPACE = "\u0120"
+LONGEST = 64
 CHUNKS = "part int, chunk int, offset long, n_ids long, doc_ids array<long>, n_tokens array<long>, planes array<binary>"
-#: A lone space between two characters that aren't white space always begins a new token.
-CUT = re.compile(r"(?<=\S)[ ](?=\S)")
+#: What a byte says about its character. White space that isn't ASCII counts as unknown.
+UNKNOWN, SPACE, VISIBLE, LETTER, MARK, LEADS_2, LEADS_3 = range(7)
+KINDS = np.full(256, UNKNOWN, np.uint8)
+KINDS[0x21:0x7F] = [LETTER if chr(k).isalnum() else MARK for k in range(0x21, 0x7F)]
+KINDS[[0x20, *range(0x09, 0x0E)]] = SPACE
+KINDS[0xC3:0xE0] = LEADS_2
+KINDS[[0xE0, *range(0xE4, 0xF0)]] = LEADS_3
+#: Pieces that the vocabulary doesn't split before merging: letters or digits, with a space before them or not.
+UNSPLIT = re.compile(rb" ?(?:(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+|[0-9]+)")
+
+
+def piece_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8 text, whether byte-level BPE surely begins a token there.
+
+    Tokens hold white space only at their beginning, and no letter or digit before a punctuation mark.
+    """
+    kinds = KINDS[data]
+    for lead, more in ((LEADS_2, 1), (LEADS_3, 2)):
+        kinds[np.flatnonzero(kinds == lead) + more] = VISIBLE
+    before, kinds = kinds[:-1], kinds[1:]
+    starts = np.zeros(len(data), bool)
+    starts[1:] = (kinds == SPACE) & (before >= VISIBLE) | (kinds == MARK) & (before == LETTER)
+    return starts
 
 
 class Encoder:
     """Encodes texts piece by piece, with a bounded memory of the pieces met first.
 
-    Usual pieces are met early, so that later ones needn't displace them.
-
-    Byte-level BPE never joins characters across a lone space, so the pieces between lone
-    spaces can be encoded apart and their ids joined; the ids equal those of the whole text.
+    Usual pieces are met early, so that later ones needn't displace them. The texts of a batch
+    are cut where a token surely begins, and each different piece is encoded once; the joined
+    ids equal those of the whole texts.
     """
 
     def __init__(self, path: str):
@@ -56,41 +80,56 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.whole = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.characters = {byte: ord(character) for character, byte in byte_characters().items()}
+        self.known: dict[bytes, bytes] = {}
         self.free = KEPT_BYTES
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens[[k for token, k in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def __call__(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        head, *rest = text.split(" ")
-        new = list(set(rest).difference(self.known))
-        if head and not head[-1].isspace() and all(x and not x[0].isspace() and not x[-1].isspace() for x in new):
-            if new:
-                self._learn(new)
-            code = self._one(head) + b"".join(map(self.known.__getitem__, rest))
-            size = sum(len(x) + len(self.known[x]) + PIECE_BYTES for x in new)
-            if size <= self.free:
-                self.free -= size
-            else:
-                for x in new:
-                    del self.known[x]
-            return code
-        # Other white space touches a space here: only lone spaces part the pieces.
-        return b"".join([self._one(" " * (k > 0) + x) for k, x in enumerate(CUT.split(text))])
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces in one go; each begins with the only token that opens with a space."""
-        ids = np.frombuffer(self._one(" " + " ".join(pieces)), "<u4")
-        at = np.append(np.flatnonzero(self.opens[ids]), len(ids)) * 4
-        data, at = ids.tobytes(), at.tolist()
-        self.known.update(zip(pieces, [data[i:j] for i, j in zip(at, at[1:])], strict=True))
-
-    def _one(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.encode(pa.array([text]))[0].tobytes()
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and where each text's ids begin and end. Null texts have none."""
+        texts = Texts(column)
+        data, offsets = texts.data, texts.offsets
+        if not len(data):
+            return np.zeros(0, "<u4"), np.zeros(len(offsets), np.int64)
+        starts = piece_starts(data)
+        for token in self.whole:
+            # Special tokens may hold any characters: texts with one are encoded in one piece.
+            for k in np.flatnonzero(pc.fill_null(pc.match_substring(column, token), False)):
+                starts[offsets[k] : offsets[k + 1]] = False
+        starts[offsets[offsets < len(data)]] = True
+        at = np.append(np.flatnonzero(starts), len(data))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)]).dictionary_encode()
+        codes = self._codes(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, sizes = np.frombuffer(b"".join(codes), "<u4"), np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        which = pieces.indices.to_numpy()
+        ends = np.append(0, np.cumsum(sizes[which]))
+        place = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], sizes[which]) + np.arange(ends[-1])
+        return ids[place], ends[np.searchsorted(at, offsets)]
+
+    def _codes(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece, from memory where it is known."""
+        codes = list(map(self.known.get, pieces))
+        for k, code in enumerate(codes):
+            if code is None:
+                piece = pieces[k]
+                codes[k] = code = self._one(piece)
+                size = len(piece) + len(code) + PIECE_BYTES
+                if len(piece) <= LONGEST and size <= self.free:
+                    self.known[piece] = code
+                    self.free -= size
+        return codes
+
+    def _one(self, piece: bytes) -> bytes:
+        if UNSPLIT.fullmatch(piece):
+            ids = [token.id for token in self.model.tokenize(piece.decode("latin-1").translate(self.characters))]
+        else:
+            ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -134,9 +173,10 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary())]
             return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "chunk", "offset", "n_ids", "doc_ids", "n_tokens", "planes"])
 
-        for batch in slices(batches):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                code = encode(text.as_py()) + ends
+        for batch in slices(batches, size=SLICE):
+            found, at = encode.encode(batch.column("text"))
+            for doc_id, begin, end in zip(batch.column("doc_id").to_pylist(), at.tolist(), at[1:].tolist()):
+                code = found[begin:end].tobytes() + ends
                 ids.append(code)
                 doc_ids.append(doc_id)
                 counts.append(len(code) // 4)
