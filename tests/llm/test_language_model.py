@@ -2,10 +2,12 @@
 
 import math
 import random
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from zonalytics.llm.language_model import score_texts, train_network
+from zonalytics.llm.language_model import PLACES, Network, score_texts, train_network
 
 
 def test_order_matters_and_odd_rows(spark, data_dir):
@@ -44,6 +46,17 @@ def test_probabilities_of_all_words_add_up(spark, data_dir):
     assert score_texts(junk, network).agg(F.max("per_word")).first()[0] < score_texts(docs, network).agg(F.avg("per_word")).first()[0] - 3
 
 
+def test_a_training_step_never_holds_all_outputs(spark):
+    network = Network(spark.range(90_000).select(F.xxhash64("id").alias("word"), F.lit(1000).alias("n")))
+    rng, n = np.random.default_rng(1), 1 << 16
+    word, around = rng.integers(0, network.edge, n), rng.integers(0, network.edge, (n, len(PLACES))).astype(np.int32)
+    tracemalloc.start()
+    network.run(word, around, 1.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < n * network.size * 4
+
+
 def test_learns_every_word_of_a_text(spark):
     docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("one two three four five six seven " * 50).alias("text")).coalesce(1)
     assert score_texts(docs.limit(1), train_network(docs)).first().per_word > -0.5

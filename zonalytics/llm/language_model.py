@@ -32,7 +32,8 @@ KNOWN = 20
 COUNTED = 400
 UNSEEN = 0.5  # the count of a word that the corpus lacks
 DEPTH = 16
-BATCH = 16384
+BATCH = 16384  # words between steps of the training
+SCORED = 1 << 17  # words scored at a time
 RATE = 2.0
 MERGED_BYTES = 64 << 20
 CACHED = 1 << 16  # outputs worked on at a time, so that they stay in the cache
@@ -52,7 +53,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 class Network:
-    """Embeddings by place and word, and output weights by class and by word.
+    """Embeddings by place and word, and output weights by class and by word, whose last row is the biases.
 
     There are ``size`` classes of ``size`` words. The last class is the slots that all rarer words share.
     """
@@ -80,11 +81,11 @@ class Network:
         # The biases alone give each word its share of the corpus.
         self.weights = {
             "embed": rng.normal(0, 0.3, (len(PLACES) * (self.edge + 1), DEPTH)).astype(np.float32),
-            "by_class": np.zeros((DEPTH, size), np.float32),
-            "class_bias": np.log(classes.sum(axis=1) / seen.sum()).astype(np.float32),
-            "by_word": np.zeros((size, DEPTH, size), np.float32),
-            "word_bias": np.log(classes / classes.sum(axis=1, keepdims=True)).astype(np.float32),
+            "by_class": np.zeros((DEPTH + 1, size), np.float32),
+            "by_word": np.zeros((size, DEPTH + 1, size), np.float32),
         }
+        self.weights["by_class"][DEPTH] = np.log(classes.sum(axis=1) / seen.sum())
+        self.weights["by_word"][:, DEPTH] = np.log(classes / classes.sum(axis=1, keepdims=True))
 
     def __getstate__(self) -> dict:
         """What tasks need: all but the table of counts."""
@@ -123,60 +124,72 @@ class Network:
         word, around = word[order], around[order]
         group, inner = word // size, word % size
         embed = w["embed"]
-        hidden = embed[around[:, 0]]
+        total = embed[around[:, 0]]
         for k in range(1, len(PLACES)):
-            hidden += embed[around[:, k]]
-        np.tanh(hidden, out=hidden)
-        scores, share = _softmax(hidden, w["by_class"], w["class_bias"], group, rate > 0)
+            total += embed[around[:, k]]
+        hidden = np.ones((n, DEPTH + 1), np.float32)  # the last column is for the biases
+        hidden[:, :DEPTH] = np.tanh(total, out=total)
+        scores, back = _softmax(hidden, w["by_class"][None], np.array([0, n]), group, rate, 1)
         ends = np.searchsorted(group, np.arange(size + 1))
+        found, more = _softmax(hidden, w["by_word"], ends, inner, rate, 32)
+        scores += found
         if rate:
-            back = share @ w["by_class"].T
-            w["by_class"] -= rate * (hidden.T @ share) / n
-            w["class_bias"] -= rate * share.mean(axis=0)
-        for c in np.flatnonzero(np.diff(ends)):
-            part = slice(ends[c], ends[c + 1])
-            found, share = _softmax(hidden[part], w["by_word"][c], w["word_bias"][c], inner[part], rate > 0)
-            scores[part] += found
-            if rate:
-                back[part] += share @ w["by_word"][c].T
-                many = max(len(share), 32)
-                w["by_word"][c] -= rate * (hidden[part].T @ share) / many
-                w["word_bias"][c] -= rate * share.sum(axis=0) / many
-        if rate:
-            back *= 1 - hidden**2
+            back += more
+            back *= 1 - total**2
             flat = around.ravel()
             by_row = np.argsort(flat.astype(np.uint16), kind="stable")  # 16 bits at a time sort fastest
             by_row = by_row[np.argsort((flat[by_row] >> 16).astype(np.uint16), kind="stable")]
             begins = np.flatnonzero(np.diff(flat[by_row], prepend=-1))
-            slope = np.add.reduceat(back[by_row // len(PLACES)], begins)
+            times = np.diff(np.append(begins, len(flat)))
+            place = np.empty(len(flat), np.int64)
+            place[by_row] = np.repeat(np.arange(len(begins)), times)
+            place = place.reshape(n, -1).T.ravel()
+            slope = np.empty((len(begins), DEPTH), np.float32)
+            for k, column in enumerate(back.T.astype(float)):
+                slope[:, k] = np.bincount(place, np.tile(column, len(PLACES)))
             # A row's mean gradient, damped for rows seen once or twice.
-            embed[flat[by_row[begins]]] -= rate * slope / (np.diff(np.append(begins, len(flat))) + 4)[:, None]
+            embed[flat[by_row[begins]]] -= slope * (rate / (times + 4)).astype(np.float32)[:, None]
         out = np.empty(n, np.float32)
         out[order] = scores
         return out
 
 
-def _softmax(hidden: np.ndarray, weights: np.ndarray, bias: np.ndarray, target: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log-probability of each row's target and, with ``slopes``, the slope of its negative by the outputs."""
-    n, size = len(hidden), len(bias)
+def _softmax(hidden: np.ndarray, weights: np.ndarray, ends: np.ndarray, target: np.ndarray, rate: float, least: int) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probability of each row's target; with a ``rate`` also the slope of its negative by the hidden values.
+
+    Rows ``ends[c]:ends[c + 1]`` have the weights ``weights[c]``, which then take a step down their mean gradient,
+    damped for fewer than ``least`` rows.
+    """
+    n, size = len(hidden), weights.shape[2]
     scores, ones = np.empty(n, np.float32), np.ones(size, np.float32)
     step = max(CACHED // size, 1)
-    out = np.empty((n if slopes else min(n, step), size), np.float32)
+    high = np.abs(weights).sum(axis=1).max() > 60  # hidden values are within -1 and 1
+    out = np.empty((min(n, step), size), np.float32)
+    back, slopes = (np.empty((n, DEPTH), np.float32), np.zeros_like(weights)) if rate else (None, None)
     for k in range(0, n, step):
-        part = slice(k, min(k + step, n))
-        x = out[part] if slopes else out[: part.stop - k]
-        np.matmul(hidden[part], weights, out=x)
-        x += bias
-        np.minimum(x, 60, out=x)
-        at = np.arange(0, x.size, size) + target[part]
+        stop = min(k + step, n)
+        x = out[: stop - k]
+        bounds = [(c, max(ends[c], k), min(ends[c + 1], stop)) for c in range(np.searchsorted(ends, k, side="right") - 1, np.searchsorted(ends, stop))]
+        parts = [(c, slice(begin, end), x[begin - k : end - k]) for c, begin, end in bounds if begin < end]
+        for c, rows, part in parts:
+            np.matmul(hidden[rows], weights[c], out=part)
+        if high:
+            np.minimum(x, 60, out=x)
+        at = np.arange(0, x.size, size) + target[k:stop]
         found = x.ravel()[at]
         np.exp(x, out=x)
         total = x @ ones
-        scores[part] = found - np.log(total)
-        if slopes:
+        scores[k:stop] = found - np.log(total)
+        if rate:
             x *= (1 / total)[:, None]
             x.ravel()[at] -= 1
-    return scores, out if slopes else None
+            for c, rows, part in parts:
+                np.matmul(part, weights[c, :DEPTH].T, out=back[rows])
+                slopes[c] += hidden[rows].T @ part
+    if rate:
+        slopes *= (rate / np.maximum(np.diff(ends), least)).astype(np.float32)[:, None, None]
+        weights -= slopes
+    return scores, back
 
 
 def _pack(weights: dict[str, np.ndarray], n: int) -> pa.RecordBatch:
@@ -240,8 +253,8 @@ def score_texts(docs: DataFrame, network: Network) -> DataFrame:
             hashes, first = texts.word_hashes(), texts.first
             word, share, open_ = network.number(hashes)
             around = network.neighbours(texts, word)
-            for k in range(0, len(word), BATCH):
-                share[k : k + BATCH] += network.run(word[k : k + BATCH], around[k : k + BATCH])
+            for k in range(0, len(word), SCORED):
+                share[k : k + SCORED] += network.run(word[k : k + SCORED], around[k : k + SCORED])
             score = np.bincount(owners(first), share, minlength=len(texts)).astype(float)
             rare = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(open_))[first], pa.int32()), pa.array(hashes[open_].view(np.int64)))
             yield pa.record_batch([batch.column("doc_id"), pa.array(np.diff(first)), pa.array(score), rare], ["doc_id", "n_words", "score", "rare"])
