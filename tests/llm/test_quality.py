@@ -1,8 +1,12 @@
 """Quality measures against a plain word-by-word version, and the classifier on held-out labels."""
 
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+
+from zonalytics.llm.linear import fit_logistic
 from zonalytics.llm.quality import fit_quality, judge_quality, keep_good, quality_verdicts
 
 # Made up for the test: repeats, blank lines, symbols, other scripts and empty texts.
@@ -56,3 +60,17 @@ def test_held_out_accuracy(spark, data_dir):
     right = held.where("(probability >= 0.5) = (quality = 1)").count()
     assert right >= 0.95 * held.count() > 0
     assert quality_verdicts(spark, root).count() == docs.count()
+
+
+def test_fit_in_blocks_needs_little_memory_besides_the_rows():
+    rng = np.random.default_rng(1)
+    blocks = [(np.arange(0, 50_001, 100), rng.integers(0, 1000, 50_000).astype(np.int32), rng.random(50_000)) for _ in range(20)]
+    target = (rng.random(10_000) < 0.5).astype(float)
+    whole = np.arange(0, 1_000_001, 100), *(np.concatenate([b[k] for b in blocks]) for k in (1, 2))
+    expected = fit_logistic([whole], target, 1000, steps=5)
+    tracemalloc.start()
+    weights, bias = fit_logistic(blocks, target, 1000, steps=5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(weights, expected[0]) and np.isclose(bias, expected[1])
+    assert peak < whole[2].nbytes / 2

@@ -5,6 +5,8 @@ import re
 
 import pytest
 
+from zonalytics.llm import similarity
+from zonalytics.llm.arrays import BATCH_BYTES
 from zonalytics.llm.similarity import connected, keep_first, near_copies, similar_groups
 
 
@@ -87,3 +89,25 @@ def test_one_row_of_each_group_stays(spark):
     kept = [r.text for r in got.collect()]
     want = [" ".join(long + ["end"]), " ".join(other), "the same row twice over here", "another clean text with this id", "a clean text without any id", None, None, ""]
     assert sorted(map(str, kept)) == sorted(map(str, want))
+
+
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
+    """Long texts that are compared in full never come in one large Arrow batch."""
+    rng = random.Random(4)
+    words = rng.choices([f"w{i}" for i in range(5000)], k=20_000)
+    rows = [(k, " ".join([*words[:-1], f"end{k}"])) for k in range(120)]
+    before = spark.conf.get(BATCH_BYTES)
+    seen, large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    cut = similarity.slices
+
+    def measured(batches, **limits):
+        for batch in batches:
+            seen.add(1)
+            large.add(int(batch.nbytes > 6 << 20))
+            yield from cut(iter([batch]), **limits)
+
+    monkeypatch.setattr(similarity, "slices", measured)
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 120
+    assert seen.value > 0 and large.value == 0
+    assert spark.conf.get(BATCH_BYTES) == before

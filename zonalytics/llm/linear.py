@@ -32,19 +32,26 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    first: np.ndarray, features: np.ndarray, values: np.ndarray, target: np.ndarray, size: int, penalty: float = 1e-4, steps: int = 120, rate: float = 0.1
+    blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]], target: np.ndarray, size: int, penalty: float = 1e-4, steps: int = 120, rate: float = 0.1
 ) -> tuple[np.ndarray, float]:
     """Weights and intercept for sparse rows and targets in [0, 1], by full-batch Adam.
 
-    Row ``i`` holds ``features[first[i]:first[i + 1]]`` with their ``values``.
+    The rows come in blocks ``(first, features, values)``, of which row ``i`` holds
+    ``features[first[i]:first[i + 1]]`` with their ``values``. Each step goes through one block
+    at a time, so that it needs little memory besides the rows.
     """
-    weights, bias, row = np.zeros(size + 1), 0.0, np.repeat(np.arange(len(target)), np.diff(first))
+    weights, bias = np.zeros(size + 1), 0.0
+    targets = np.split(target, np.cumsum([len(first) - 1 for first, _, _ in blocks])[:-1])
     mean, square = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
         bias = weights[size]
-        error = (sigmoid(sums(weights[features] * values, first) + bias) - target) / max(len(target), 1)
-        slope = np.bincount(features, values * error[row], minlength=size + 1) + penalty * weights
-        slope[size] = error.sum()
+        slope, total = np.zeros(size + 1), 0.0
+        for (first, features, values), wanted in zip(blocks, targets):
+            error = (sigmoid(sums(weights[features] * values, first) + bias) - wanted) / len(target)
+            slope += np.bincount(features, values * np.repeat(error, np.diff(first)), minlength=size + 1)
+            total += error.sum()
+        slope += penalty * weights
+        slope[size] = total
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)

@@ -92,7 +92,8 @@ def _scores(texts: Texts, weights: np.ndarray) -> np.ndarray:
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, target = [], []
+    train, held_out, target = [], [], []
+    seen = 0
     for batch in slices(batches):
         texts = Texts(batch.column("text"))
         texts.words()
@@ -103,18 +104,20 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts.append((key, count / np.diff(first)[key >> (BITS + 2)]))
         key, value = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(key, kind="stable")
-        rows.append((np.bincount(key >> (BITS + 2), minlength=len(texts)), (key & ((1 << BITS + 2) - 1))[order], value[order]))
+        key, value = key[order], value[order]
+        count, held = np.bincount(key >> (BITS + 2), minlength=len(texts)), np.arange(seen, seen + len(texts)) % 4 == 3
+        for rows, chosen in ((train, ~held), (held_out, held)):
+            used = np.repeat(chosen, count)
+            rows.append((np.concatenate([[0], np.cumsum(count[chosen])]), (key[used] & ((1 << BITS + 2) - 1)).astype(np.int32), value[used]))
         target.append(np.asarray(batch.column("label")))
+        seen += len(texts)
     model = None
     y = np.concatenate(target) if target else np.zeros(0)
     if len(set(y)) > 1:
-        count, features, values = (np.concatenate(x) for x in zip(*rows))
-        first = np.concatenate([[0], np.cumsum(count)])
         held = np.arange(len(y)) % 4 == 3
-        train = np.repeat(~held, count)
-        weights, bias = fit_logistic(np.concatenate([[0], np.cumsum(count[~held])]), features[train], values[train], y[~held], 3 << BITS)
-        scores = sums(weights[features] * values, first) + bias
-        slope, shift = fit_calibration(scores[held], y[held])
+        weights, bias = fit_logistic(train, y[~held], 3 << BITS)
+        scores = np.concatenate([sums(weights[features] * values, first) for first, features, values in held_out]) + bias
+        slope, shift = fit_calibration(scores, y[held])
         model = (slope * weights.reshape(3, -1)).astype(np.float32), slope * bias + shift
     yield pa.record_batch({"model": pa.array([pickle.dumps(model)], pa.binary())})
 

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalytics.llm.arrays import ODD, Lookup, Texts, grams, mix, owners, slices, stored
+from zonalytics.llm.arrays import ODD, Lookup, Texts, grams, mix, owners, slices, small_batches, stored
 from zonalytics.sources.tables import read_table
 
 SHINGLE = 3
@@ -39,6 +39,7 @@ SKETCH = SKETCH_BITS // 64
 FOLDED = 4
 LEADERS = 8
 ROWS = 500
+TEXT_BYTES = 1 << 18
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,31 +72,32 @@ def fingerprint(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _frequent(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles and their counts, as far as they repeat within a task.
+    """The most frequent shingles and their counts (32,767 at most), as far as they repeat within a task.
 
     A task compares ``COUNTED`` shingles at a time. The counts only order the shingles, which
     any order would do correctly; at most ``FREQUENT`` are kept.
     """
 
     def count(held: list[np.ndarray]) -> pa.RecordBatch:
-        hashes = np.sort(np.concatenate(held))
-        begins = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
-        n = np.diff(np.append(begins, len(hashes)))
-        return pa.record_batch({"shingle": hashes[begins[n > 1]].view(np.int64), "n": n[n > 1]})
+        hashes = np.concatenate(held)
+        held.clear()
+        hashes.sort()
+        same = np.concatenate([[False], hashes[1:] == hashes[:-1], [False]])
+        begins, ends = np.flatnonzero(same[1:] != same[:-1]).reshape(-1, 2).T
+        return pa.record_batch({"shingle": hashes[begins].view(np.int64), "n": ends - begins + 1})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
-        for batch in slices(batches, rows=ROWS):
+        for batch in slices(batches, size=TEXT_BYTES, rows=ROWS):
             held.append(shingle_sets(Texts(batch.column("text"), lower=True), size)[0])
             if sum(map(len, held)) > COUNTED:
                 yield count(held)
-                held = []
         if held:
             yield count(held)
 
     counts = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
-    return np.asarray(top["shingle"]).view(np.uint64), np.asarray(top["n"])
+    return np.asarray(top["shingle"]).view(np.uint64), np.minimum(top["n"], 2**15 - 1).astype(np.int16)
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -104,7 +106,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup = Lookup(frequent)
-        for batch in slices(batches, rows=ROWS):
+        for batch in slices(batches, size=TEXT_BYTES, rows=ROWS):
             hashes, at = shingle_sets(Texts(batch.column("text"), lower=True), size)
             n, owner = np.diff(at), owners(at)
             print_a, print_b = fingerprint(hashes, at), fingerprint(mix(hashes ^ ODD), at)
@@ -112,7 +114,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
             sketch = np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
 
             known = lookup(hashes)
-            level = np.where(known >= 0, np.minimum(counts[known], 2**15 - 1), 0) if len(counts) else np.zeros(len(hashes), np.int64)
+            level = np.where(known >= 0, counts[known], 0) if len(counts) else np.zeros(len(hashes), np.int64)
             token = (level.astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16))
             order = np.argsort(token)
             order = order[np.argsort(owner[order].astype(np.uint16), kind="stable")]
@@ -157,7 +159,7 @@ def _overlaps(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, per
     wanted = stored(sets.select("id", "doc_id", "print_a").join(wanted, "id"), "compared_sets")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, rows=ROWS):
+        for batch in slices(batches, size=TEXT_BYTES, rows=ROWS):
             hashes, at = shingle_sets(Texts(batch.column("text"), lower=True), size)
             same = fingerprint(hashes, at) == np.asarray(batch.column("print_a"))  # a repeated id may have other texts
             packed = pa.array([hashes[i:j].tobytes() for i, j in zip(at, at[1:])], pa.binary())
@@ -165,7 +167,8 @@ def _overlaps(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, per
 
     # The compared sets grow with the corpus, so they are never sent to every executor.
     texts = docs.join(wanted.hint("merge"), "doc_id").select("id", "print_a", "text")
-    shingles = stored(texts.mapInArrow(whole, "id long, shingles binary"), "shingle_sets")
+    with small_batches(docs.sparkSession):
+        shingles = stored(texts.mapInArrow(whole, "id long, shingles binary"), "shingle_sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,7 +177,8 @@ def _overlaps(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, per
 
     both = bounded.where(open_).drop("overlap").join(shingles.toDF("a", "x"), "a").join(shingles.toDF("b", "y"), "b").select(*"abnmxy")
     exact = both.mapInArrow(compare, "a long, b long, n long, m long, overlap long").withColumn("exact", F.lit(True))
-    return stored(exact.unionByName(bounded.where(~open_).withColumn("exact", F.lit(False))), "overlaps")
+    with small_batches(docs.sparkSession):
+        return stored(exact.unionByName(bounded.where(~open_).withColumn("exact", F.lit(False))), "overlaps")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -208,7 +212,8 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT)
     repeat an id each get a row, in the group of the id.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = stored(_prefixes(docs, size, percent), "prefixes")
+    with small_batches(docs.sparkSession):
+        found = stored(_prefixes(docs, size, percent), "prefixes")
     known = found.where("n > 0 and doc_id is not null")
     copies = known.groupBy("print_a", "print_b", "n").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("prefix").alias("prefix"))
     sets = stored(copies.withColumn("id", F.monotonically_increasing_id()), "distinct_sets")

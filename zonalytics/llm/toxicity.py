@@ -122,7 +122,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.argsort(row[used], kind="stable")
         count = np.bincount(row[used], minlength=len(y))
         features, values = column[cue[used]][order], np.ones(len(order))
-        weights, bias = fit_logistic(np.concatenate([[0], np.cumsum(count)]), features, values, posterior, len(strong), penalty=1e-3, rate=0.03)
+        weights, bias = fit_logistic([(np.concatenate([[0], np.cumsum(count)]), features, values)], posterior, len(strong), penalty=1e-3, rate=0.03)
         scores = np.bincount(np.repeat(np.arange(len(y)), count), weights[features], minlength=len(y)) + bias
         slope, shift = fit_calibration(scores[known], y[known])
         model = names[strong], slope * weights, slope * bias + shift
